@@ -143,3 +143,13 @@ def _weight_of(h: Column, words_by_weight: dict[int, list[str]]) -> Column:
         cond = h.rlike("^(?:" + trie_regex(ws) + ")$")
         expr = F.when(cond, F.lit(wt)) if expr is None else expr.when(cond, F.lit(wt))
     return F.coalesce(expr, F.lit(0))
+
+
+def hit_count(words: Column, words_by_weight: dict[int, list[str]]) -> Column:
+    """Number of lower-cased tokens found in the lexicon."""
+    everything = [w for ws in words_by_weight.values() for w in ws]
+    if not everything:
+        return F.lit(0)
+    pattern = _START + "(?:" + trie_regex(everything) + ")" + _END
+    lowered = F.lower(F.array_join(words, " "))
+    return F.size(F.regexp_extract_all(lowered, F.lit(pattern), F.lit(0)))

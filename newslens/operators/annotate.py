@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.functions.dictionary import mention_spans, weight_sum
+from newslens.functions.dictionary import hit_count, mention_spans, weight_sum
 from newslens.functions.text import token_spans
 from newslens.operators.lookup import DictionaryRefs, dictionary_hits
 from newslens.operators.models import Gazetteer, InlineNames, InlineWords, Lexicon
@@ -35,8 +35,10 @@ def annotate(
     lexicon: Lexicon | None = None,
     max_tokens: int | None = DEFAULT_MAX_TOKENS,
     distinct: bool = False,
+    tone_hits: bool = False,
 ) -> DataFrame:
-    """Add ``_tok``, ``_spans`` and ``_s`` (see module docstring).
+    """Add ``_tok``, ``_spans`` and ``_s`` (see module docstring); with
+    ``tone_hits`` also ``_hits``, the number of tokens found in the lexicon.
 
     ``key`` identifies identical records (crawl copies share ``article_id``);
     it is used only on the join route, where each distinct key is looked up
@@ -56,8 +58,12 @@ def annotate(
         out = out.withColumn("_spans", F.array().cast(_EMPTY_SPANS))
     if isinstance(lx, InlineWords):
         out = out.withColumn("_s", weight_sum(words, lx.by_weight))
+        if tone_hits:
+            out = out.withColumn("_hits", hit_count(words, lx.by_weight))
     elif lx is None:
         out = out.withColumn("_s", F.lit(0).cast("long"))
+        if tone_hits:
+            out = out.withColumn("_hits", F.lit(0))
 
     if join_names or join_words:
         refs = DictionaryRefs(
@@ -73,9 +79,13 @@ def annotate(
             keep.append(F.col("_spans").alias("_j_spans"))
         if join_words:
             keep.append(F.col("_s").alias("_j_s"))
+            keep.append(F.col("_n").alias("_j_n"))
         out = out.join(hits.select(*keep), on=key, how="left")
         if join_names:
             out = out.withColumn("_spans", F.coalesce(F.col("_j_spans"), F.array().cast(_EMPTY_SPANS))).drop("_j_spans")
         if join_words:
             out = out.withColumn("_s", F.coalesce(F.col("_j_s"), F.lit(0).cast("long"))).drop("_j_s")
+            if tone_hits:
+                out = out.withColumn("_hits", F.coalesce(F.col("_j_n"), F.lit(0)).cast("int"))
+            out = out.drop("_j_n")
     return out

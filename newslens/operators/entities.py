@@ -147,20 +147,34 @@ def chunk_tags(tags: Column) -> Column:
 
 def head_logits_tag(vector: Column, head: list[tuple[str, int, list[float], float]]) -> Column:
     """Tag with the largest ``weights . vector + bias``; ties go to the smaller
-    ``tag_order``. ``head`` rows are ``(tag, tag_order, weights, bias)``.
-
-    The head is a handful of rows, so each logit is written out as plain
-    arithmetic on the vector's elements and stays in generated code.
-    """
+    ``tag_order``. ``head`` rows are ``(tag, tag_order, weights, bias)``."""
     scored = []
     for tag, order, weights, bias in head:
-        logit = F.lit(float(bias))
-        for j, wj in enumerate(weights):
-            logit = logit + F.lit(float(wj)) * F.coalesce(F.get(vector, j).cast("double"), F.lit(0.0))
-        scored.append(F.struct(logit.alias("logit"), F.lit(-int(order)).alias("neg_order"), F.lit(tag).alias("tag")))
+        w = F.array(*[F.lit(float(x)) for x in weights])
+        dot = F.aggregate(
+            F.zip_with(vector, w, lambda v, x: F.coalesce(v.cast("double"), F.lit(0.0)) * F.coalesce(x, F.lit(0.0))),
+            F.lit(float(bias)),
+            lambda acc, x: acc + x,
+        )
+        scored.append(F.struct(dot.alias("logit"), F.lit(-int(order)).alias("neg_order"), F.lit(tag).alias("tag")))
     return F.greatest(*scored)["tag"] if len(scored) > 1 else scored[0]["tag"]
 
 
+def default_tag(head: list[tuple[str, int, list[float], float]]) -> str:
+    """Tag of a token without a vector (all zeros): the largest bias, ties to
+    the smaller ``tag_order``."""
+    return max(head, key=lambda r: (r[3], -r[1]))[0]
+
+
+def vocabulary_tags(token_vectors: DataFrame, head) -> DataFrame:
+    """``token, tag`` for every token of the vector table.
+
+    The default encoder gives a token the same vector wherever it occurs, so
+    the head is applied once per vocabulary entry instead of once per token
+    occurrence; token rows then only look their tag up."""
+    return token_vectors.select(F.col("token"), head_logits_tag(F.col("vector"), head).alias("tag"))
+
+
 def collect_head(tag_head: DataFrame, max_rows: int = 10_000) -> list[tuple[str, int, list[float], float]]:
     """Bring a linear tag head (a small model) to the driver, checking its size."""
     n = tag_head.count()
@@ -196,12 +210,19 @@ def embed_token_rows(tokens: DataFrame, token_vectors: DataFrame, *, width: int
     return out.withColumn("vector", F.coalesce(F.col("_vv"), zeros)).drop("_vt", "_vv")
 
 
-def tag_token_rows(embedded: DataFrame, head, *, max_tokens: int | None = DEFAULT_MAX_TOKENS) -> DataFrame:
-    """Add ``tag`` from the linear head; tokens at ``max_tokens`` or later get ``O``."""
-    tag = head_logits_tag(F.col("vector"), head)
+def tag_token_rows(tokens: DataFrame, token_vectors: DataFrame, head, *,
+                   max_tokens: int | None = DEFAULT_MAX_TOKENS, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Add ``tag`` to token rows: the head's tag for the token's vector (looked
+    up from the per-vocabulary tags), the zero-vector tag for unknown tokens,
+    and ``O`` from position ``max_tokens`` on."""
+    vocab = vocabulary_tags(token_vectors, head).select(F.col("token").alias("_vt"), F.col("tag").alias("_vtag"))
+    n = token_vectors.count()
+    side = F.broadcast(vocab) if n <= max_broadcast_rows else vocab
+    out = tokens.join(side, tokens["token"] == side["_vt"], "left")
+    tag = F.coalesce(F.col("_vtag"), F.lit(default_tag(head)))
     if max_tokens is not None:
         tag = F.when(F.col("position") < max_tokens, tag).otherwise(F.lit("O"))
-    return embedded.withColumn("tag", tag)
+    return out.withColumn("tag", tag).drop("_vt", "_vtag")
 
 
 def spans_from_token_tags(tagged: DataFrame, *, key: str = "article_id") -> DataFrame:

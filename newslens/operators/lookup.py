@@ -132,10 +132,10 @@ def dictionary_hits(
         cand.where(hit)
         .select(F.col(key), m.alias("m"), w.alias("w"))
         .groupBy(key)
-        .agg(F.collect_list("m").alias("_cands"), F.sum("w").alias("_s"))
+        .agg(F.collect_list("m").alias("_cands"), F.sum("w").alias("_s"), F.count("w").alias("_n"))
     )
     return grouped.select(
-        F.col(key), leftmost_longest(F.col("_cands")).alias("_spans"), F.col("_s")
+        F.col(key), leftmost_longest(F.col("_cands")).alias("_spans"), F.col("_s"), F.col("_n")
     )
 
 
