@@ -155,6 +155,14 @@ def entity_spike_alerts(m: DataFrame, first_day, last_day, *, history: int = 7,
     times their mean over the previous ``history`` days (missing days are 0),
     for days in ``[first_day, last_day]``."""
     daily = m.groupBy("date_crawled", "name", "type").agg(F.count(F.lit(1)).alias("mentions"))
+    return spike_alerts_from_daily(daily, first_day, last_day, history=history,
+                                   min_mentions=min_mentions, ratio=ratio)
+
+
+def spike_alerts_from_daily(daily: DataFrame, first_day, last_day, *, history: int = 7,
+                            min_mentions: int = 10, ratio: float = 3.0) -> DataFrame:
+    """:func:`entity_spike_alerts` from daily counts
+    (``date_crawled, name, type, mentions``)."""
     spread = daily.select(
         "name", "type", "mentions",
         F.explode(F.sequence(F.date_add("date_crawled", 1), F.date_add("date_crawled", history))).alias("date_crawled"),
