@@ -283,3 +283,33 @@ def row_index(spark: SparkSession, root: str) -> DataFrame:
 
     a = T.articles(spark, root).select("article_id", "title")
     return index(a, "article_id").select("row_number", "article_id", "title")
+
+
+def _comention_edges(spark, root, min_articles: int = 2) -> DataFrame:
+    co = R.entity_cooccurrence(_mentions(spark, root, (), tone=False))
+    return co.where(F.col("articles") >= min_articles).select(
+        F.struct(F.col("name_a").alias("name"), F.col("type_a").alias("type")).alias("a"),
+        F.struct(F.col("name_b").alias("name"), F.col("type_b").alias("type")).alias("b"),
+        F.col("articles").cast("double").alias("w"),
+    )
+
+
+def entity_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of entities linked by co-mentions in at least two articles."""
+    from newslens.operators.graph import connected_components
+
+    cc = connected_components(_comention_edges(spark, root))
+    return cc.select(
+        F.col("node.name").alias("name"), F.col("node.type").alias("type"),
+        F.col("component.name").alias("component_name"), F.col("component.type").alias("component_type"),
+        "size",
+    )
+
+
+def entity_cooccurrence_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Entity centrality: PageRank over the co-mention graph weighted by
+    shared articles."""
+    from newslens.operators.graph import pagerank
+
+    pr = pagerank(_comention_edges(spark, root))
+    return pr.select(F.col("node.name").alias("name"), F.col("node.type").alias("type"), "rank")
