@@ -19,8 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newslens.functions.text import let
+
 # Characters that never occur inside a token, used to mark matches.
-_OPEN, _CLOSE = "\t", "\n"
+_OPEN, _CLOSE, _TYPE_SEP = "\t", "\n", "\r"
 _START = r"(?<![^ ])"  # at the start of the string or after a space
 _END = r"(?![^ ])"  # at the end of the string or before a space
 
@@ -70,52 +72,46 @@ def joined_words(words: Column, max_tokens: int | None) -> Column:
     return F.array_join(w, " ")
 
 
+def _replacement_literal(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("$", "\\$")
+
+
 def mention_spans(words: Column, names_by_type: dict[str, list[str]], max_tokens: int | None) -> Column:
     """Leftmost-longest gazetteer spans over ``words`` (``array<string>``) as
     ``array<struct<first, last, type>>`` token index ranges.
 
-    Each match is wrapped in tab/newline markers by one ``regexp_replace``;
-    splitting on the markers yields the matches in order, and the running
-    count of spaces before each match gives its first token index.
+    One ``regexp_replace`` wraps every match in tab/newline markers; one more
+    pass per entity type (trying only at the markers) appends the type to the
+    matches of that type. A match's first token index is the number of spaces
+    before its marker.
     """
     all_names = [n for names in names_by_type.values() for n in names]
     if not all_names:
         return F.array().cast(SPANS_TYPE)
     pattern = _START + "(" + trie_regex(all_names) + ")" + _END
-    joined = joined_words(words, max_tokens)
-    marked = F.regexp_replace(joined, F.lit(pattern), F.lit(_OPEN + "$1" + _CLOSE))
-    parts = F.split(marked, _OPEN)
-    head = F.get(parts, 0)
-    pieces = F.transform(
-        F.slice(parts, 2, 1 << 30),
-        lambda p: F.struct(
-            F.substring_index(p, _CLOSE, 1).alias("m"),
-            F.substring_index(p, _CLOSE, -1).alias("rest"),
-        ),
-    )
-
-    def type_of(m: Column) -> Column:
-        expr = None
-        for typ, names in sorted(names_by_type.items()):
-            cond = m.rlike("^(?:" + trie_regex(names) + ")$")
-            expr = F.when(cond, F.lit(typ)) if expr is None else expr.when(cond, F.lit(typ))
-        return expr
-
-    init = F.struct(_spaces(head).alias("at"), F.array().cast(SPANS_TYPE).alias("spans"))
-
-    def step(acc, piece):
-        m, rest = piece["m"], piece["rest"]
-        first = acc["at"]
-        last = first + _spaces(m)
-        span = F.struct(first.alias("first"), last.alias("last"), type_of(m).alias("type"))
-        return F.struct(
-            (last + _spaces(rest)).alias("at"),
-            F.array_append(acc["spans"], span).alias("spans"),
+    marked = F.regexp_replace(joined_words(words, max_tokens), F.lit(pattern), F.lit(_OPEN + "$1" + _CLOSE))
+    for typ, names in sorted(names_by_type.items()):
+        typed = _OPEN + "(" + trie_regex(names) + ")" + _CLOSE
+        marked = F.regexp_replace(
+            marked, F.lit(typed), F.lit(_OPEN + "$1" + _TYPE_SEP + _replacement_literal(typ) + _CLOSE)
         )
 
-    return F.when(F.size(parts) > 1, F.aggregate(pieces, init, step, lambda acc: acc["spans"])).otherwise(
-        F.array().cast(SPANS_TYPE)
-    )
+    def spans(mk: Column) -> Column:
+        pieces = F.slice(F.split(mk, _OPEN), 2, 1 << 30)
+
+        def one(p, k):
+            match = F.substring_index(p, _CLOSE, 1)
+            name = F.substring_index(match, _TYPE_SEP, 1)
+            first = _spaces(F.call_function("substring_index", mk, F.lit(_OPEN), k + 1))
+            return F.struct(
+                first.alias("first"),
+                (first + _spaces(name)).alias("last"),
+                F.substring_index(match, _TYPE_SEP, -1).alias("type"),
+            )
+
+        return F.transform(pieces, one)
+
+    return let(marked, spans)
 
 
 def weight_sum(words: Column, words_by_weight: dict[int, list[str]]) -> Column:

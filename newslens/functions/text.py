@@ -65,6 +65,40 @@ def token_spans(text) -> Column:
     )
 
 
+def let(value, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` (a function of
+    one column), so an expensive expression used several times inside a
+    lambda is not recomputed for each use."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def gap_token_matches(text) -> Column:
+    """``array<string>``: each token with the white space before it, so the
+    concatenation of the first ``k`` elements is the text up to the end of
+    token ``k - 1``."""
+    t = F.coalesce(_col(text), F.lit(""))
+    return F.regexp_extract_all(t, F.lit(_GAP_THEN_TOKEN), F.lit(0))
+
+
+def with_offsets(spans: Column, words: Column, matches: Column) -> Column:
+    """Add code-point ``begin``/``end`` (end exclusive) to token-range spans,
+    computed only for the spans, from ``words`` and :func:`gap_token_matches`."""
+
+    def end_of(i):
+        return F.length(F.array_join(F.slice(matches, 1, i + 1), ""))
+
+    return F.transform(
+        spans,
+        lambda s: F.struct(
+            s["first"].alias("first"),
+            s["last"].alias("last"),
+            s["type"].alias("type"),
+            (end_of(s["first"]) - F.length(F.get(words, s["first"]))).alias("begin"),
+            end_of(s["last"]).alias("end"),
+        ),
+    )
+
+
 def span_text(text, tokens, first, last) -> Column:
     """Text of ``text`` from the start of token ``first`` to the end of token
     ``last`` (0-based token indices into ``tokens``), inner white space kept."""

@@ -12,13 +12,13 @@ def capitalised_runs(annotated: DataFrame) -> DataFrame:
     """Distinct capitalised runs per article: maximal runs of consecutive
     tokens that start with an upper-case letter and lie outside every mention,
     except a run made of the title's first token alone. ``annotated`` carries
-    ``_tok`` and ``mentions``; returns ``article_id, candidate``."""
+    ``_words`` and ``mentions``; returns ``article_id, candidate``."""
 
     def flag(t, i):
         covered = F.exists("mentions", lambda m: (m["first"] <= i) & (i <= m["last"]))
-        return F.struct(i.alias("i"), t["token"].alias("w"), (t["token"].rlike(r"^\p{Lu}") & ~covered).alias("cap"))
+        return F.struct(i.alias("i"), t.alias("w"), (t.rlike(r"^\p{Lu}") & ~covered).alias("cap"))
 
-    flagged = F.transform("_tok", flag)
+    flagged = F.transform("_words", flag)
     empty = F.struct(F.lit(-1).alias("start"), F.array().cast("array<string>").alias("words"))
     init = F.struct(F.array().cast(f"array<{_RUN}>").alias("done"), empty.alias("cur"))
 

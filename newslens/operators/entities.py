@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.functions.text import span_text, token_spans
+from newslens.functions.text import gap_token_matches, token_spans, token_texts, with_offsets
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
 from newslens.operators.models import Gazetteer
 
@@ -23,13 +23,14 @@ SPANS_TYPE = "array<struct<first:int,last:int,type:string>>"
 TAGS = ("O", "B-ORG", "I-ORG", "B-PER", "I-PER", "B-LOC", "I-LOC", "B-MISC", "I-MISC")
 
 
-def mentions(text, tok: str = "_tok", spans: str = "_spans") -> Column:
+def mentions(text, spans: str = "_spans") -> Column:
     """``array<struct<name, type, first, last>>``: each span with its name cut
-    from the original text (inner white space kept)."""
+    from the original text by the span's offsets (inner white space kept)."""
+    t = F.col(text) if isinstance(text, str) else text
     return F.transform(
         F.col(spans),
         lambda s: F.struct(
-            span_text(text, F.col(tok), s["first"], s["last"]).alias("name"),
+            F.substring(t, s["begin"] + 1, s["end"] - s["begin"]).alias("name"),
             s["type"].alias("type"),
             s["first"].alias("first"),
             s["last"].alias("last"),
@@ -37,6 +38,13 @@ def mentions(text, tok: str = "_tok", spans: str = "_spans") -> Column:
     )
 
 
+def locate_spans(df: DataFrame, text: str, bare: str = "_spans") -> DataFrame:
+    """Give token-range spans (``first, last, type``) their text offsets."""
+    return df.withColumn(
+        bare, with_offsets(F.col(bare), token_texts(text), gap_token_matches(text))
+    )
+
+
 def entity_pairs(mention_col: Column) -> Column:
     """``[name, type]`` per mention, order and repeats kept."""
     return F.transform(mention_col, lambda m: F.array(m["name"], m["type"]))
@@ -64,7 +72,7 @@ def extract_entities(
         max_tokens=max_tokens, distinct=distinct,
     )
     out = out.withColumn("entities", entity_pairs(mentions(text)))
-    drop = ["_tok", "_spans"] + ([] if lexicon is not None else ["_s"])
+    drop = ["_words", "_spans"] + ([] if lexicon is not None else ["_s"])
     out = out.drop(*drop)
     if filter_non_entities:
         out = filter_with_entities(out)
@@ -76,7 +84,7 @@ def filter_with_entities(df: DataFrame, col: str = "entities") -> DataFrame:
     return df.where(F.size(F.col(col)) > 0)
 
 
-def tags_from_spans(tok: str = "_tok", spans: str = "_spans") -> Column:
+def tags_from_spans(words: str = "_words", spans: str = "_spans") -> Column:
     """IOB tag per token from spans: ``B-`` + type on a span's first token,
     ``I-`` + type on its later tokens, ``O`` elsewhere."""
 
@@ -88,7 +96,7 @@ def tags_from_spans(tok: str = "_tok", spans: str = "_spans") -> Column:
         )
         return F.coalesce(F.try_element_at(named, F.lit(1)), F.lit("O"))
 
-    return F.transform(F.col(tok), tag)
+    return F.transform(F.col(words), tag)
 
 
 def chunk_indexed(indexed: Column) -> Column:

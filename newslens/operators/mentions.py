@@ -40,7 +40,7 @@ def annotated_articles(
         a = dedupe_by_key(a)
     a = annotate(a, text="title", gazetteer=gazetteer, lexicon=lexicon, max_tokens=max_tokens, distinct=True,
                  tone_hits=tone_hits)
-    out = a.withColumn("mentions", mentions("title")).withColumn("n_tokens", F.size("_tok")).withColumn(
+    out = a.withColumn("mentions", mentions("title")).withColumn("n_tokens", F.size("_words")).withColumn(
         "blank", is_blank(F.col("title"))
     )
     if lexicon is not None:
@@ -49,7 +49,7 @@ def annotated_articles(
     if tone_hits:
         out = out.withColumn("_toned", F.col("_hits") > 0).drop("_hits")
     out = out.drop("_spans", "_s")
-    return out if keep_tokens else out.drop("_tok")
+    return out if keep_tokens else out.drop("_words")
 
 
 def mention_rows(annotated: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:

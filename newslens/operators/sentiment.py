@@ -46,7 +46,7 @@ def class_probabilities(metadata) -> dict[str, Column]:
 def with_tone_sum(df: DataFrame, lexicon: Lexicon, *, text: str = "text", key: str = "article_id",
                   distinct: bool = False) -> DataFrame:
     """Add the lexicon tone sum ``_s`` (NULL or empty text gives 0)."""
-    return annotate(df, key=key, text=text, lexicon=lexicon, distinct=distinct).drop("_tok", "_spans")
+    return annotate(df, key=key, text=text, lexicon=lexicon, distinct=distinct).drop("_words", "_spans")
 
 
 def classify_sentiment(df: DataFrame, lexicon: Lexicon, *, text: str = "text", key: str = "article_id",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import token_spans
 from newslens.operators import entities as E
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
 from newslens.operators.mentions import annotated_articles
@@ -41,10 +40,10 @@ def tag_tokens(spark: SparkSession, root: str, max_tokens: int = DEFAULT_MAX_TOK
     a = _distinct_articles(spark, root, "title")
     ann = annotate(a, text="title", gazetteer=T.gazetteer(spark, root), max_tokens=max_tokens, distinct=True)
     tags = E.tags_from_spans()
-    z = F.arrays_zip(F.col("_tok").alias("t"), tags.alias("tag"))
+    z = F.arrays_zip(F.col("_words").alias("t"), tags.alias("tag"))
     return ann.select("article_id", F.posexplode(z).alias("position", "z")).select(
         "article_id", F.col("position").cast("int").alias("position"),
-        F.col("z.t.token").alias("token"), F.col("z.tag").alias("tag"),
+        F.col("z.t").alias("token"), F.col("z.tag").alias("tag"),
     )
 
 
@@ -83,16 +82,13 @@ def _embedding_spans(spark, root, articles: DataFrame) -> DataFrame:
 def chunk_entities(spark: SparkSession, root: str) -> DataFrame:
     """Typed spans merged from embedding-route tags, one row per span."""
     a = _distinct_articles(spark, root, "title")
-    s = _embedding_spans(spark, root, a).withColumn("_tok", token_spans("title"))
-    return s.select("article_id", "title", "_tok", F.posexplode("_spans").alias("span_index", "sp")).select(
+    s = E.locate_spans(_embedding_spans(spark, root, a), "title")
+    return s.select("article_id", "title", F.posexplode("_spans").alias("span_index", "sp")).select(
         "article_id", F.col("span_index").cast("int").alias("span_index"),
-        F.substring(
-            "title", F.get("_tok", F.col("sp.first"))["begin"] + 1,
-            F.get("_tok", F.col("sp.last"))["end"] - F.get("_tok", F.col("sp.first"))["begin"],
-        ).alias("name"),
+        F.substring("title", F.col("sp.begin") + 1, F.col("sp.end") - F.col("sp.begin")).alias("name"),
         F.col("sp.type").alias("type"),
-        F.get("_tok", F.col("sp.first"))["begin"].alias("begin"),
-        F.get("_tok", F.col("sp.last"))["end"].alias("end"),
+        F.col("sp.begin").alias("begin"),
+        F.col("sp.end").alias("end"),
     )
 
 
@@ -104,7 +100,8 @@ def extract_entities_embedding_route(spark: SparkSession, root: str, day=None, l
     spans = _embedding_spans(spark, root, distinct).select("article_id", "_spans")
     j = rows.join(spans, "article_id", "left").withColumn(
         "_spans", F.coalesce(F.col("_spans"), F.array().cast(E.SPANS_TYPE))
-    ).withColumn("_tok", token_spans("title"))
+    )
+    j = E.locate_spans(j, "title")
     return j.select(
         "article_id", F.col("title").alias("text"), "language",
         E.entity_pairs(E.mentions("title")).alias("entities"),
