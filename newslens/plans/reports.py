@@ -313,3 +313,15 @@ def entity_cooccurrence_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
     pr = pagerank(_comention_edges(spark, root))
     return pr.select(F.col("node.name").alias("name"), F.col("node.type").alias("type"), "rank")
+
+
+def story_clusters(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Near-identical headlines (token-set Jaccard >= ``threshold``, at least
+    four distinct tokens) clustered into stories across crawls and sites."""
+    from newslens.functions.text import token_texts
+    from newslens.operators import stories
+    from newslens.operators.prepare import dedupe_by_key
+
+    a = dedupe_by_key(T.articles(spark, root).select("article_id", "title"))
+    sets = stories.token_sets(a.withColumn("_words", token_texts("title")))
+    return stories.story_clusters(sets, threshold)
