@@ -149,3 +149,33 @@ def hit_count(words: Column, words_by_weight: dict[int, list[str]]) -> Column:
     pattern = _START + "(?:" + trie_regex(everything) + ")" + _END
     lowered = F.lower(F.array_join(words, " "))
     return F.size(F.regexp_extract_all(lowered, F.lit(pattern), F.lit(0)))
+
+
+def token_tags(words: Column, tokens_by_tag: dict[str, list[str]], default: str, max_tokens: int | None) -> Column:
+    """One tag per token from a token-to-tag dictionary (``default`` for
+    tokens not in it, ``O`` from position ``max_tokens`` on).
+
+    Each tag's tokens form one trie pattern; a ``regexp_replace`` pass per tag
+    appends a tab and the tag to every whole-token match in the space-joined
+    window, and the tagged window is split back into tokens.
+    """
+    window = joined_words(words, max_tokens)
+    marked = window
+    for tag, toks in sorted(tokens_by_tag.items()):
+        if not toks:
+            continue
+        pattern = _START + "(" + trie_regex(toks) + ")" + _END
+        marked = F.regexp_replace(marked, F.lit(pattern), F.lit("$1" + _OPEN + _replacement_literal(tag)))
+
+    def split_tags(mk: Column) -> Column:
+        parts = F.when(F.size(words) > 0, F.split(mk, " ")).otherwise(F.array().cast("array<string>"))
+        tagged = F.transform(
+            parts,
+            lambda p: F.when(F.instr(p, _OPEN) > 0, F.substring_index(p, _OPEN, -1)).otherwise(F.lit(default)),
+        )
+        if max_tokens is None:
+            return tagged
+        rest = F.array_repeat(F.lit("O"), F.greatest(F.size(words) - F.lit(max_tokens), F.lit(0)))
+        return F.concat(tagged, rest)
+
+    return let(marked, split_tags)

@@ -134,3 +134,15 @@ def headline_key(title) -> Column:
     space, trimmed, lower-cased. Blank titles give an empty string."""
     collapsed = F.regexp_replace(_col(title), F.lit(_WHITE_SPACE), F.lit(" "))
     return F.lower(F.trim(collapsed))
+
+
+def explode_positions(df, array_col, *keep, pos: str = "pos", value: str = "value"):
+    """One row per element of ``array_col`` with its 0-based position, keeping
+    the ``keep`` columns; rows with an empty or NULL array produce nothing.
+
+    Uses the outer generator and drops its padding row afterwards: a plain
+    ``posexplode`` makes Spark infer a ``size(array) > 0`` filter that it then
+    pushes below the projection, evaluating a computed array twice."""
+    c = F.col(array_col) if isinstance(array_col, str) else array_col
+    out = df.select(*keep, F.posexplode_outer(c).alias(pos, value))
+    return out.where(F.col(pos).isNotNull())

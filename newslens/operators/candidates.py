@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslens.functions.text import explode_positions
+
 _RUN = "struct<start:int,words:array<string>>"
 
 
@@ -39,4 +41,4 @@ def capitalised_runs(annotated: DataFrame) -> DataFrame:
     runs = F.aggregate(flagged, init, step, finish)
     kept = F.filter(runs, lambda r: ~((r["start"] == 0) & (F.size(r["words"]) == 1)))
     texts = F.array_distinct(F.transform(kept, lambda r: F.array_join(r["words"], " ")))
-    return annotated.select("article_id", F.explode(texts).alias("candidate"))
+    return explode_positions(annotated, texts, "article_id", value="candidate").drop("pos")

@@ -12,14 +12,20 @@ Two routes produce the same span representation,
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import regex as _re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.functions.text import gap_token_matches, token_spans, token_texts, with_offsets
+from newslens.functions.dictionary import token_tags
+
+from newslens.functions.text import TOKEN_PATTERN, explode_positions, gap_token_matches, let, token_spans, token_texts, with_offsets
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
 from newslens.operators.models import Gazetteer
 
 SPANS_TYPE = "array<struct<first:int,last:int,type:string>>"
+_TOKEN_RE = _re.compile(TOKEN_PATTERN)
 TAGS = ("O", "B-ORG", "I-ORG", "B-PER", "I-PER", "B-LOC", "I-LOC", "B-MISC", "I-MISC")
 
 
@@ -40,9 +46,8 @@ def mentions(text, spans: str = "_spans") -> Column:
 
 def locate_spans(df: DataFrame, text: str, bare: str = "_spans") -> DataFrame:
     """Give token-range spans (``first, last, type``) their text offsets."""
-    return df.withColumn(
-        bare, with_offsets(F.col(bare), token_texts(text), gap_token_matches(text))
-    )
+    bound = F.struct(F.col(bare).alias("s"), token_texts(text).alias("w"), gap_token_matches(text).alias("m"))
+    return df.withColumn(bare, let(bound, lambda b: with_offsets(b["s"], b["w"], b["m"])))
 
 
 def entity_pairs(mention_col: Column) -> Column:
@@ -194,7 +199,7 @@ def collect_head(tag_head: DataFrame, max_rows: int = 10_000) -> list[tuple[str,
 
 def token_rows(df: DataFrame, *, key: str = "article_id", text: str = "title") -> DataFrame:
     """One row per token: ``key, position, token, begin, end``."""
-    return df.select(F.col(key), F.posexplode(token_spans(text)).alias("position", "t")).select(
+    return explode_positions(df, token_spans(text), F.col(key), pos="position", value="t").select(
         F.col(key),
         F.col("position").cast("int").alias("position"),
         F.col("t.token").alias("token"),
@@ -247,3 +252,37 @@ def spans_from_token_tags(tagged: DataFrame, *, key: str = "article_id") -> Data
         ).alias("_it")
     )
     return inside.select(F.col(key), chunk_indexed(F.col("_it")).alias("_spans"))
+
+
+@dataclass(frozen=True)
+class EmbeddingTagger:
+    """The embedding route's default model: a token-vector table (tokens
+    without a row get zeros) and a linear tag head.
+
+    The encoder is not contextual, so the head's tag is a function of the
+    token alone: it is computed once per vocabulary entry, and tagging a
+    headline is a dictionary lookup per token, done in-row when the vocabulary
+    is within the inline bound and by a join otherwise."""
+
+    token_vectors: DataFrame
+    tag_head: DataFrame
+    max_inline_entries: int = 200_000
+
+    def plan(self):
+        head = collect_head(self.tag_head)
+        dflt = default_tag(head)
+        n = self.token_vectors.count()
+        if n > self.max_inline_entries:
+            return None, head, dflt
+        by_tag: dict[str, list[str]] = {}
+        for r in vocabulary_tags(self.token_vectors, head).collect():
+            if r["tag"] != dflt and " " not in r["token"] and _TOKEN_RE.fullmatch(r["token"]):
+                by_tag.setdefault(r["tag"], []).append(r["token"])
+        return by_tag, head, dflt
+
+    def tags(self, words: Column, max_tokens: int | None = DEFAULT_MAX_TOKENS) -> Column:
+        """In-row tags (requires the inline route)."""
+        by_tag, _, dflt = self.plan()
+        if by_tag is None:
+            raise ValueError("vocabulary beyond the inline bound: use tag_token_rows")
+        return token_tags(words, by_tag, dflt, max_tokens)

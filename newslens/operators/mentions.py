@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.functions.text import is_blank
+from newslens.functions.text import explode_positions, is_blank
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
 from newslens.operators.entities import mentions
 from newslens.operators.models import Gazetteer, Lexicon
@@ -56,9 +56,8 @@ def mention_rows(annotated: DataFrame, columns: tuple[str, ...] = ()) -> DataFra
     """Explode annotated articles to ``article_id, mention_index, name, type``
     plus ``columns`` (and ``label``/``score`` when present)."""
     extra = [c for c in ("label", "score") if c in annotated.columns and c not in columns]
-    return annotated.select(
-        "article_id", *columns, *extra, F.posexplode("mentions").alias("mention_index", "m")
-    ).select(
+    return explode_positions(annotated, "mentions", "article_id", *columns, *extra,
+                             pos="mention_index", value="m").select(
         "article_id",
         F.col("mention_index").cast("int").alias("mention_index"),
         F.col("m.name").alias("name"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.functions.text import domain_key
+from newslens.functions.text import domain_key, explode_positions
 from newslens.operators.lookup import bounded_broadcast
 
 
@@ -57,7 +57,7 @@ def entity_pairs_per_article(annotated: DataFrame) -> DataFrame:
         )
     )
     pairs = F.filter(pairs, lambda p: p["a"].isNotNull() & p["b"].isNotNull() & (p["a"] != p["b"]))
-    return annotated.select("article_id", F.explode(F.when(n >= 2, pairs)).alias("p")).select(
+    return explode_positions(annotated, F.when(n >= 2, pairs), "article_id", value="p").select(
         "article_id",
         F.col("p.a.name").alias("name_a"), F.col("p.a.type").alias("type_a"),
         F.col("p.b.name").alias("name_b"), F.col("p.b.type").alias("type_b"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import token_texts
+from newslens.functions.text import explode_positions, token_texts
 from newslens.operators import entities as E
 from newslens.operators.prepare import dedupe_by_key
 from newslens.operators.supplied import SuppliedClassifier, SuppliedEncoder, SuppliedTagger
@@ -29,7 +29,7 @@ def tag_tokens(spark: SparkSession, root: str, tagger: SuppliedTagger) -> DataFr
     a = _distinct_words(spark, root)
     tagged = a.withColumn("_tags", tagger.tags(F.col("_words")))
     z = F.arrays_zip(F.col("_words").alias("t"), F.col("_tags").alias("g"))
-    return tagged.select("article_id", F.posexplode(z).alias("position", "z")).select(
+    return explode_positions(tagged, z, "article_id", pos="position", value="z").select(
         "article_id", F.col("position").cast("int").alias("position"),
         F.col("z.t").alias("token"), F.col("z.g").alias("tag"),
     )
@@ -40,7 +40,7 @@ def embed_tokens(spark: SparkSession, root: str, encoder: SuppliedEncoder) -> Da
     a = _distinct_words(spark, root)
     enc = a.withColumn("_vec", encoder.vectors(F.col("_words")))
     z = F.arrays_zip(F.col("_words").alias("t"), F.col("_vec").alias("v"))
-    return enc.select("article_id", F.posexplode(z).alias("position", "z")).select(
+    return explode_positions(enc, z, "article_id", pos="position", value="z").select(
         "article_id", F.col("position").cast("int").alias("position"),
         F.col("z.t").alias("token"), F.col("z.v").alias("vector"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.text import explode_positions, token_texts
 from newslens.operators import entities as E
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
 from newslens.operators.mentions import annotated_articles
@@ -41,7 +42,7 @@ def tag_tokens(spark: SparkSession, root: str, max_tokens: int = DEFAULT_MAX_TOK
     ann = annotate(a, text="title", gazetteer=T.gazetteer(spark, root), max_tokens=max_tokens, distinct=True)
     tags = E.tags_from_spans()
     z = F.arrays_zip(F.col("_words").alias("t"), tags.alias("tag"))
-    return ann.select("article_id", F.posexplode(z).alias("position", "z")).select(
+    return explode_positions(ann, z, "article_id", pos="position", value="z").select(
         "article_id", F.col("position").cast("int").alias("position"),
         F.col("z.t").alias("token"), F.col("z.tag").alias("tag"),
     )
@@ -58,24 +59,41 @@ def embed_tokens(spark: SparkSession, root: str) -> DataFrame:
     return emb.select("article_id", "position", "token", "vector")
 
 
-def _tagged_rows(spark, root, articles: DataFrame, max_tokens=DEFAULT_MAX_TOKENS) -> DataFrame:
-    toks = E.token_rows(articles, text="title")
-    head = E.collect_head(T.table(spark, root, "tag_head"))
-    return E.tag_token_rows(toks, _token_vectors(spark, root), head, max_tokens=max_tokens)
+def _embedding_tagger(spark, root) -> E.EmbeddingTagger:
+    return E.EmbeddingTagger(_token_vectors(spark, root), T.table(spark, root, "tag_head"))
+
+
+def _embedding_tags(spark, root, articles: DataFrame) -> DataFrame:
+    """Distinct articles with ``_words`` and ``_tags`` from the embedding route,
+    in-row when the vocabulary is within the inline bound; per-token rows
+    joined to the vocabulary's tags and regrouped otherwise."""
+    tagger = _embedding_tagger(spark, root)
+    by_tag, head, dflt = tagger.plan()
+    a = articles.withColumn("_words", token_texts("title"))
+    if by_tag is not None:
+        from newslens.functions.dictionary import token_tags
+
+        return a.withColumn("_tags", token_tags(F.col("_words"), by_tag, dflt, DEFAULT_MAX_TOKENS))
+    tagged = E.tag_token_rows(E.token_rows(articles, text="title"), _token_vectors(spark, root), head)
+    grouped = tagged.groupBy("article_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "tag"))).alias("_pt")
+    ).select("article_id", F.transform("_pt", lambda x: x["tag"]).alias("_tags"))
+    return a.join(grouped, "article_id", "left")
 
 
 def tag_from_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every headline token tagged by the linear head over its vector."""
-    tagged = _tagged_rows(spark, root, _distinct_articles(spark, root, "title"))
-    return tagged.select("article_id", "position", "tag")
+    t = _embedding_tags(spark, root, _distinct_articles(spark, root, "title"))
+    return explode_positions(t, "_tags", "article_id", pos="position", value="tag").select(
+        "article_id", F.col("position").cast("int").alias("position"), "tag"
+    )
 
 
 def _embedding_spans(spark, root, articles: DataFrame) -> DataFrame:
-    """``article_id, title, _spans`` for distinct articles via the embedding route."""
-    tagged = _tagged_rows(spark, root, articles)
-    spans = E.spans_from_token_tags(tagged)
-    return articles.join(spans, "article_id", "left").withColumn(
-        "_spans", F.coalesce(F.col("_spans"), F.array().cast(E.SPANS_TYPE))
+    """Articles with ``_spans`` (token ranges) via the embedding route."""
+    t = _embedding_tags(spark, root, articles)
+    return t.withColumn("_spans", E.chunk_tags(F.coalesce("_tags", F.array().cast("array<string>")))).drop(
+        "_tags", "_words"
     )
 
 
@@ -83,7 +101,7 @@ def chunk_entities(spark: SparkSession, root: str) -> DataFrame:
     """Typed spans merged from embedding-route tags, one row per span."""
     a = _distinct_articles(spark, root, "title")
     s = E.locate_spans(_embedding_spans(spark, root, a), "title")
-    return s.select("article_id", "title", F.posexplode("_spans").alias("span_index", "sp")).select(
+    return explode_positions(s, "_spans", "article_id", "title", pos="span_index", value="sp").select(
         "article_id", F.col("span_index").cast("int").alias("span_index"),
         F.substring("title", F.col("sp.begin") + 1, F.col("sp.end") - F.col("sp.begin")).alias("name"),
         F.col("sp.type").alias("type"),
@@ -94,14 +112,9 @@ def chunk_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_entities_embedding_route(spark: SparkSession, root: str, day=None, language: str = "en") -> DataFrame:
     """Entities of one crawl day and language found through the embedding
-    route; one row per record, duplicates kept."""
+    route; one row per record, duplicates kept (tagged in-row per record)."""
     rows = _day_rows(spark, root, day, language)
-    distinct = dedupe_by_key(rows.select("article_id", "title"))
-    spans = _embedding_spans(spark, root, distinct).select("article_id", "_spans")
-    j = rows.join(spans, "article_id", "left").withColumn(
-        "_spans", F.coalesce(F.col("_spans"), F.array().cast(E.SPANS_TYPE))
-    )
-    j = E.locate_spans(j, "title")
+    j = E.locate_spans(_embedding_spans(spark, root, rows), "title")
     return j.select(
         "article_id", F.col("title").alias("text"), "language",
         E.entity_pairs(E.mentions("title")).alias("entities"),
