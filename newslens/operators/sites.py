@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import domain_key, headline_key, is_blank, page_key
-from newslens.operators.align import nearest_rank_percentiles
+from newslens.operators.align import nearest_rank_percentiles, ordered_index
 from newslens.operators.lookup import bounded_broadcast
 from newslens.operators.prepare import dedupe_by_key
 
@@ -30,16 +30,19 @@ def title_changes(labelled: DataFrame) -> DataFrame:
     """Consecutive crawls of a page whose titles differ, with both tone labels.
 
     ``labelled`` holds one row per article with ``page_key``, ``crawled_at``,
-    ``title`` and ``label``. A page has only a handful of crawls, so the
-    per-page window stays small."""
-    w = Window.partitionBy("page_key").orderBy("crawled_at", "article_id")
-    prev = labelled.select(
-        "page_key", "article_id", "title", "label",
-        F.lag("article_id").over(w).alias("old_article_id"),
-        F.lag("title").over(w).alias("old_title"),
-        F.lag("label").over(w).alias("old_label"),
-    )
-    changed = prev.where(F.col("old_article_id").isNotNull() & ~F.col("old_title").eqNullSafe(F.col("title")))
+    ``title`` and ``label``. Crawls are numbered within their page by a
+    range-partitioned index (a page with very many crawls spans several
+    tasks), and each crawl meets its predecessor by an equi-join on
+    (page, number - 1)."""
+    cols = labelled.select("page_key", "article_id", "title", "label", "crawled_at")
+    numbered = ordered_index(cols, ["crawled_at", "article_id"], ["page_key"], name="_n")
+    prev = numbered.select(
+        F.col("page_key").alias("_pk"), (F.col("_n") + 1).alias("_pn"),
+        F.col("article_id").alias("old_article_id"), F.col("title").alias("old_title"),
+        F.col("label").alias("old_label"),
+    )
+    j = numbered.join(prev, (F.col("page_key") == F.col("_pk")) & (F.col("_n") == F.col("_pn")))
+    changed = j.where(~F.col("old_title").eqNullSafe(F.col("title")))
     return changed.select(
         "page_key", "old_article_id", F.col("article_id").alias("new_article_id"),
         "old_title", F.col("title").alias("new_title"), "old_label", F.col("label").alias("new_label"),
