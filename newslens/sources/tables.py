@@ -1,4 +1,4 @@
-"""Reading the reference tables that sit beside the article lake.
+"""Reading the lookup and label tables that sit beside the article lake.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
 ``articles``, ``headline_labels``, ``entity_names``, ``tone_words``,

@@ -27,7 +27,7 @@ def _rows(spark, titles):
     return spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "id long, title string")
 
 
-def test_tokens_and_offsets_match_reference_rules(spark):
+def test_tokens_and_offsets_match_token_rules(spark):
     df = _rows(spark, TITLES).select("id", "title", token_spans("title").alias("t"))
     for r in df.collect():
         expected = brute.tokens(r["title"])
