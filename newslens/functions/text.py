@@ -146,3 +146,10 @@ def explode_positions(df, array_col, *keep, pos: str = "pos", value: str = "valu
     c = F.col(array_col) if isinstance(array_col, str) else array_col
     out = df.select(*keep, F.posexplode_outer(c).alias(pos, value))
     return out.where(F.col(pos).isNotNull())
+
+
+def assemble_document(text) -> Column:
+    """The whole text as one document, ``struct<text, begin, end>`` with
+    0-based inclusive character bounds; NULL text becomes an empty document."""
+    t = F.coalesce(_col(text), F.lit(""))
+    return F.struct(t.alias("text"), F.lit(0).alias("begin"), (F.length(t) - 1).alias("end"))

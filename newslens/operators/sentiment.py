@@ -43,6 +43,26 @@ def class_probabilities(metadata) -> dict[str, Column]:
     return {k: F.try_element_at(m, F.lit(k)).cast("string").try_cast("double") for k in ("positive", "neutral", "negative")}
 
 
+def explode_predictions(df: DataFrame, annotations: str, *, key: str = "article_id") -> DataFrame:
+    """One row per classifier annotation (``struct<result, metadata>``), the
+    row key kept; a row without annotations keeps one row with NULLs."""
+    return df.select(key, F.explode_outer(annotations).alias("prediction"))
+
+
+def first_prediction(annotations) -> Column:
+    """The first annotation of a row (NULL when there is none), so scores stay
+    on the row they belong to."""
+    a = F.col(annotations) if isinstance(annotations, str) else annotations
+    return F.try_element_at(a, F.lit(1))
+
+
+def flatten_label(annotations) -> Column:
+    """The labels (``result`` fields) of a row joined with no separator; no
+    annotations give ``""``."""
+    a = F.col(annotations) if isinstance(annotations, str) else annotations
+    return F.array_join(F.transform(a, lambda x: x["result"]), "")
+
+
 def with_tone_sum(df: DataFrame, lexicon: Lexicon, *, text: str = "text", key: str = "article_id",
                   distinct: bool = False) -> DataFrame:
     """Add the lexicon tone sum ``_s`` (NULL or empty text gives 0)."""

@@ -79,3 +79,20 @@ def test_matches_brute_force_on_table(spark, sf_small):
         g = got[r["article_id"]]
         assert g["label"] == t["label"]
         assert g["score"] == pytest.approx(t["score"], abs=1e-9)
+
+
+def test_prediction_helpers(spark):
+    from newslens.functions.text import assemble_document
+    from newslens.operators.sentiment import explode_predictions, first_prediction, flatten_label
+
+    schema = "article_id long, text string, c array<struct<result:string,metadata:map<string,string>>>"
+    rows = [(1, "x", [("positive", {"positive": "0.9"})]), (2, None, []),
+            (3, "y", [("neutral", {}), ("negative", {})])]
+    df = spark.createDataFrame(rows, schema)
+    out = {r["article_id"]: r for r in df.select(
+        "article_id", first_prediction("c")["result"].alias("first"), flatten_label("c").alias("flat"),
+        assemble_document("text").alias("doc")).collect()}
+    assert (out[1]["first"], out[2]["first"], out[3]["first"]) == ("positive", None, "neutral")
+    assert (out[1]["flat"], out[2]["flat"], out[3]["flat"]) == ("positive", "", "neutralnegative")
+    assert out[2]["doc"]["text"] == "" and out[1]["doc"]["end"] == 0
+    assert explode_predictions(df, "c").count() == 4
