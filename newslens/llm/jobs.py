@@ -11,13 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.byte_tokens import round_trip
 from newslens.llm.language import fit_languages, language_of
+from newslens.llm.main_text import extracted
 from newslens.llm.near_duplicates import text_classes
+from newslens.llm.nearest import nearest
 from newslens.llm.packing import packed_documents
 from newslens.llm.quality import fit_quality, quality_score
 from newslens.llm.repeats import cut_repeats
+from newslens.llm.shards import sharded
+from newslens.llm.top_scores import top_scores
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Texts below this probability of being good are rejected.
 GOOD = 0.7
 
@@ -68,3 +74,35 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and what remains."""
     cut = cut_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest whole-number scores for every 20th embedding."""
+    return top_scores(read(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th embedding."""
+    return nearest(read(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, folder, "pages").select("page_id", "url", extracted("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of what they
+    decode to."""
+    coded = round_trip(read(spark, folder, "documents").select("doc_id", "text"), tokenizer_file(BYTE_RANKS))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard, and a place in it, for every document. Shards are of nearly
+    equal size in bytes."""
+    return sharded(read(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
