@@ -128,35 +128,68 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
-def _links(open_: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``a, b`` between texts that share a bucket. A round
-    compares every open member of a bucket with its leaders, then closes the
-    leaders and the members they matched. Each round has four times as many
-    leaders, so a bucket of unlike texts also ends soon."""
-    spark, leaders, found = open_.sparkSession, 1, None
-    size = F.size
+def _alike(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``digest, lead`` that are at least that similar."""
+    pairs = pairs.join(elements.select(F.col("digest").alias("lead"), F.col("elements").alias("x")), "lead")
+    pairs = pairs.join(elements.select("digest", F.col("elements").alias("y")), "digest")
+    # Lengths alone rule out many pairs before their elements are compared.
+    x, y, both = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
+    fits = F.least(x, y) >= similarity * F.greatest(x, y)
+    alike = F.when(fits, both >= similarity * (x + y - both)).otherwise(False)
+    return checkpointed(pairs.where(alike).select("digest", "lead"))
+
+
+def _first_ends(links: DataFrame) -> DataFrame:
+    """``digest, root``: where following the links ``digest, lead``, of which
+    every text has at most one, ends. Each pass doubles the steps taken."""
+    links = links.select("digest", F.col("lead").alias("root"))
     while True:
-        w = Window.partitionBy("bucket").orderBy(F.xxhash64("digest", F.pmod("bucket", F.lit(4))), "digest")
+        on = links.select(F.col("digest").alias("root"), F.col("root").alias("next"))
+        links = checkpointed(links.join(on, "root", "left").select(
+            "digest", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        if links.where("moved").isEmpty():
+            return links.select("digest", "root")
+
+
+def _edges(linked: DataFrame) -> DataFrame:
+    return linked.select(F.col("digest").alias("a"), F.col("lead").alias("b"))
+
+
+def _links(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``a, b`` between texts that share a bucket.
+
+    Leaders are the texts that meet the most others over all buckets. The
+    original of many edited copies is one, although its copies may be too far
+    apart to match each other. First every text is compared with the foremost
+    leader it meets, which joins most of a large group; its members then need no
+    more comparisons. In the rounds that follow, the
+    open members of a bucket are compared with its leaders, unless both are
+    joined. Leaders and the members they matched are closed. Each round has
+    more leaders than the last, so a bucket of unlike texts also ends soon."""
+    met = members.groupBy("digest").agg(F.sum("size").alias("met"))
+    members = checkpointed(members.join(met, "digest").select("bucket", "digest", F.struct(-F.col("met"), F.xxhash64("digest"), "digest").alias("order")))
+    first = members.groupBy("bucket").agg(F.min("order").alias("first"))
+    pairs = members.join(first, "bucket").groupBy("digest").agg(F.min("first").alias("first"))
+    found = _alike(pairs.select("digest", F.col("first.digest").alias("lead")).where("digest <> lead"), elements, similarity)
+    roots = _first_ends(found)
+    open_ = checkpointed(members.join(roots, "digest", "left").select(
+        "bucket", "digest", "order", F.coalesce("root", "digest").alias("root")))
+    leaders = 1
+    while True:
+        w = Window.partitionBy("bucket").orderBy("order")
         lead = open_.withColumn("nth", F.row_number().over(w)).where(F.col("nth") <= leaders).select(
-            "bucket", F.col("digest").alias("lead"))
-        met = open_.join(lead, "bucket").where("digest <> lead")
-        met = checkpointed(met.select("bucket", "digest", "lead"))
-        pairs = met.select("digest", "lead").distinct()
-        pairs = pairs.join(elements.select(F.col("digest").alias("lead"), F.col("elements").alias("x")), "lead")
-        pairs = pairs.join(elements.select("digest", F.col("elements").alias("y")), "digest")
-        # Lengths alone rule out many pairs before their elements are compared.
-        fits = F.least(size("x"), size("y")) >= similarity * F.greatest(size("x"), size("y"))
-        both = size(F.array_intersect("x", "y"))
-        alike = F.when(fits, both >= similarity * (size("x") + size("y") - both)).otherwise(False)
-        linked = checkpointed(pairs.where(alike).select("digest", "lead"))
-        found = linked if found is None else found.union(linked)
-        closed = met.join(linked, ["digest", "lead"], "left_semi").select("bucket", "digest").union(
+            "bucket", F.col("order").alias("before"), F.col("digest").alias("lead"), F.col("root").alias("lead_root"))
+        met = open_.join(lead, "bucket").where("order > before")
+        met = checkpointed(met.select("bucket", "digest", "lead", (F.col("root") != F.col("lead_root")).alias("apart")))
+        if met.where("apart").isEmpty():
+            return _edges(found)
+        linked = _alike(met.where("apart").select("digest", "lead").distinct(), elements, similarity)
+        found = found.union(linked)
+        closed = met.where("not apart").select("bucket", "digest").union(
+            met.join(linked, ["digest", "lead"], "left_semi").select("bucket", "digest")).union(
             lead.select("bucket", F.col("lead").alias("digest")))
-        left = met.select("bucket", "digest").distinct().join(closed, ["bucket", "digest"], "left_anti")
-        open_ = checkpointed(left)
-        if open_.isEmpty():
-            return found.select(F.col("digest").alias("a"), F.col("lead").alias("b"))
-        leaders *= 4
+        open_ = checkpointed(open_.join(closed, ["bucket", "digest"], "left_anti"))
+        leaders *= 8
 
 
 def text_classes(docs: DataFrame, *, similarity: float = SIMILARITY) -> DataFrame:
@@ -173,8 +206,8 @@ def text_classes(docs: DataFrame, *, similarity: float = SIMILARITY) -> DataFram
     texts = signed.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
     members = texts.select("digest", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    open_ = checkpointed(members.join(shared, "bucket", "left_semi"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    open_ = checkpointed(members.join(shared, "bucket"))
     wanted = open_.select("digest").distinct()
     elements = checkpointed(
         docs.select("digest", "text").join(wanted.hint("shuffle_hash"), "digest", "left_semi")
