@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from newslens.llm.hashing import U64, mix, shingles
 from newslens.sources.work import checkpointed
 
-BANDS = 24
-ROWS = 6
+BANDS = 32
+ROWS = 8
 SIMILARITY = 0.8
 
+#: Shingles of all compared texts that may be sent to every executor.
+BROADCAST_ELEMENTS = 4_000_000
 #: Shingles whose arrivals are drawn together; bounds a task's memory.
 TOGETHER = 1 << 17
 
@@ -212,6 +214,9 @@ def text_classes(docs: DataFrame, *, similarity: float = SIMILARITY) -> DataFram
     elements = checkpointed(
         docs.select("digest", "text").join(wanted.hint("shuffle_hash"), "digest", "left_semi")
         .mapInArrow(_elements, "digest binary, elements array<int>").dropDuplicates(["digest"]))
+    total = elements.agg(F.sum(F.size("elements"))).first()[0] or 0
+    if total <= BROADCAST_ELEMENTS:
+        elements = F.broadcast(elements)
     roots = components(_links(open_, elements, similarity))
     least = texts.select("digest", "least")
     ids = roots.join(least, F.col("node") == F.col("digest")).groupBy("root").agg(F.min("least").alias("linked"))
