@@ -29,6 +29,9 @@ GOOD = 0.7
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Texts can be long, so the session is set to send
+    Python only 1000 rows at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
