@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,11 +29,6 @@ END = 1
 GROUP_ROWS = 100_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for the texts of ``docs``: the
     token ids (little-endian, 32 bits each) of every document and a closing
@@ -42,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = CAPACITY) -
     alone. ``tokenizer`` is the vocabulary file, at the same path everywhere."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, end = _tokenizer(tokenizer).encode, np.array([END], "<u4").tobytes()
+        to_ids, end = WordTokenizer(tokenizer).encode, np.array([END], "<u4").tobytes()
         names = ["doc_id", "piece", "start", "length", "ids"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 

@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words remembered before the memory starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: How the vocabulary's pre-tokenizer splits a normalised word.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
