@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # A token is a run of letters/digits that may be joined by one of ' & . -
 # (so "R&D", "3.5" and "Acme's" stay whole), or any other single character
-# except ASCII white space (so a no-break space or an emoji is a token).
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['&.-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\r\n]"
+# except ASCII white space (so a no-break space or an emoji is a token). The
+# quantifiers are possessive: a token of many thousand parts needs no stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['&.-][\p{L}\p{N}]++)*+|[^\p{L}\p{N} \t\r\n]"
 
 # Between two successive tokens only these characters can occur, so a match of
 # "gap then token" walks the text without skipping anything.

@@ -85,8 +85,12 @@ def extract_entities(
 
 
 def filter_with_entities(df: DataFrame, col: str = "entities") -> DataFrame:
-    """Keep rows whose entity list is non-empty (NULL lists drop too)."""
-    return df.where(F.size(F.col(col)) > 0)
+    """Keep rows whose entity list is non-empty (NULL lists drop too).
+
+    The filter stands behind a generator. A plain filter would be pushed below
+    the projection that finds the entities, and find them twice."""
+    once = df.select("*", F.inline_outer(F.array(F.struct(F.col(col).alias("_found")))))
+    return once.where(F.size("_found") > 0).withColumn(col, F.col("_found")).drop("_found")
 
 
 def tags_from_spans(words: str = "_words", spans: str = "_spans") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import domain_key, headline_key, is_blank, page_key
@@ -115,10 +115,12 @@ def domain_language_mismatch(articles: DataFrame, sites: DataFrame) -> DataFrame
     )
 
 
-def approx_distinct_pages_per_domain(articles: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pages per site."""
+def approx_distinct_pages_per_domain(articles: DataFrame, log2_buckets: int = 16) -> DataFrame:
+    """Estimate of distinct pages per site from a HyperLogLog sketch, whose
+    standard error is 0.4% with the default size."""
+    sketch = F.hll_sketch_agg(page_key("url"), F.lit(log2_buckets))
     return articles.groupBy(domain_key("source_domain").alias("domain")).agg(
-        F.approx_count_distinct(page_key("url"), rsd).alias("pages")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0).cast("long")).alias("pages")
     )
 
 
@@ -143,16 +145,19 @@ def sample_articles(articles: DataFrame, fraction: float = 0.01, seed: int = 17)
 
 def headline_length_stats(annotated: DataFrame) -> DataFrame:
     """Per language, over titles with at least one token: count, min, max,
-    mean and nearest-rank median of the token count."""
+    mean and nearest-rank median of the token count. Titles are first counted
+    per language and length, so the median is taken from a small table."""
     a = annotated.where(F.col("n_tokens") > 0).select("language", F.col("n_tokens").cast("int").alias("n_tokens"))
-    basic = a.groupBy("language").agg(
-        F.count(F.lit(1)).alias("n"), F.min("n_tokens").alias("min_tokens"),
-        F.max("n_tokens").alias("max_tokens"), F.avg("n_tokens").alias("mean_tokens"),
+    lengths = a.groupBy("language", "n_tokens").agg(F.count(F.lit(1)).alias("titles"))
+    upto = Window.partitionBy("language").orderBy("n_tokens")
+    lengths = lengths.withColumn("upto", F.sum("titles").over(upto)).withColumn(
+        "all", F.sum("titles").over(Window.partitionBy("language"))
     )
-    med = nearest_rank_percentiles(a, "n_tokens", ["language"], [50]).select(
-        "language", F.col("p50").cast("int").alias("p50")
+    return lengths.groupBy("language").agg(
+        F.sum("titles").alias("n"), F.min("n_tokens").alias("min_tokens"), F.max("n_tokens").alias("max_tokens"),
+        (F.sum(F.col("titles") * F.col("n_tokens")) / F.sum("titles")).alias("mean_tokens"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("all"), F.col("n_tokens"))).alias("p50"),
     )
-    return basic.join(med, "language")
 
 
 def lexicon_coverage(annotated: DataFrame) -> DataFrame:

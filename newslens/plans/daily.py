@@ -4,9 +4,9 @@ For one crawl day and language: load the partition, count it, find the
 entity mentions of each headline, drop headlines without any, score the
 headline tone, stamp the label on each mention and append the rows.
 
-The plan is linear: partition scan, one hash exchange on ``article_id`` (the
-rebalance), then the dictionary lookups as broadcast joins whose per-article
-regroup and join back reuse that exchange, and the write.
+With dictionaries of the usual size the plan is one stage without an exchange:
+partition scan, lookups in the row, and the write. Asking for a number of
+partitions adds one exchange; larger dictionaries are matched by joins.
 """
 
 from __future__ import annotations
@@ -83,7 +83,8 @@ def run_daily(
     lake.check_location(result_path)
     d = lake.crawl_day(day)
     loaded = load_articles(spark, lake_root, d, language, limit=limit)
-    loaded = lake.rebalance(loaded, partitions)
+    if partitions is not None:
+        loaded = lake.rebalance(loaded, partitions)
     loaded, obs = observe_count(loaded)
     result = analyse_headlines(loaded, gazetteer, lexicon)
     lake.append_results(result, result_path)

@@ -22,6 +22,7 @@ from newslens.operators.prepare import fill_publish_date, headline_as_text
 from newslens.operators.sites import validate_records
 from newslens.plans.daily import RESULT_COLUMNS, analyse_headlines
 from newslens.sources import fs, lake
+from newslens.sources.work import checkpointed
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("date_crawled", T.DateType()),
@@ -52,11 +53,35 @@ def _done_pairs(spark: SparkSession, state: str) -> DataFrame:
     return spark.createDataFrame([], PAIR_SCHEMA)
 
 
-def _pair_filter(pairs: list[tuple]) -> F.Column:
-    cond = F.lit(False)
-    for d, lang in pairs:
-        cond = cond | ((F.col("date_crawled") == F.lit(d)) & (F.col("language") == F.lit(lang)))
-    return cond
+def _rows_of(lake_rows: DataFrame, pairs: list[tuple]) -> DataFrame:
+    """Rows of the given (crawl day, language) pairs. The days and languages
+    prune partitions; a join with the pairs decides."""
+    wanted = lake_rows.sparkSession.createDataFrame(pairs, PAIR_SCHEMA)
+    near = lake_rows.where(
+        F.col("date_crawled").isin(sorted({d for d, _ in pairs})) & F.col("language").isin(sorted({x for _, x in pairs}))
+    )
+    return near.join(F.broadcast(wanted), ["date_crawled", "language"], "left_semi")
+
+
+def _empty_pairs(result_root: str, rows: DataFrame, pairs: list[tuple]) -> None:
+    """Leave no old rows of recomputed pairs that now have no result: their
+    partitions, which a dynamic overwrite doesn't touch, become empty."""
+    spark = rows.sparkSession
+    for day, language in pairs:
+        path = lake.partition_path(result_root, day, language)
+        if fs.exists(spark, path):
+            old = spark.read.parquet(result_root).where(
+                (F.col("date_crawled") == F.lit(day)) & (F.col("language") == F.lit(language)))
+            if not old.isEmpty():
+                rows.drop("date_crawled", "language").limit(0).write.mode("overwrite").parquet(path)
+
+
+def _replace_pairs(df: DataFrame, result_root: str, pairs: list[tuple]) -> None:
+    """Replace the result rows of exactly these pairs by ``df``."""
+    df = checkpointed(df)
+    _write_pairs(df, result_root)
+    found = {tuple(r) for r in df.select("date_crawled", "language").distinct().collect()}
+    _empty_pairs(result_root, df, [p for p in pairs if p not in found])
 
 
 def backfill(
@@ -90,8 +115,7 @@ def backfill(
         if stop_after_jobs is not None and job >= stop_after_jobs:
             break
         batch = todo[i:i + step]
-        rows = lake_df.where(_pair_filter(batch))
-        _write_pairs(analyse_pairs(rows, gazetteer, lexicon), result_root)
+        _replace_pairs(analyse_pairs(_rows_of(lake_df, batch), gazetteer, lexicon), result_root, batch)
         spark.createDataFrame(batch, PAIR_SCHEMA).coalesce(1).write.mode("append").parquet(state)
         processed.extend(batch)
     return processed
@@ -112,7 +136,7 @@ def rerun_day(
     of the result table."""
     d = lake.crawl_day(day)
     rows = lake.read_partition(spark, lake_root, d, language)
-    _write_pairs(analyse_pairs(rows, gazetteer, lexicon), result_root)
+    _replace_pairs(analyse_pairs(rows, gazetteer, lexicon), result_root, [(d, language)])
     state = state or result_root.rstrip("/") + "_done"
     done = _done_pairs(spark, state).where(
         (F.col("date_crawled") == F.lit(d)) & (F.col("language") == F.lit(language))
@@ -257,8 +281,7 @@ def validate_articles(
     """Check the crawl schema, then write accepted records partitioned by crawl
     day and language and quarantined records, with their reason, apart."""
     check_schema(articles)
-    cols = list(REQUIRED_ARTICLE_SCHEMA)
-    checked = validate_records(articles.select(*cols))
+    checked = checkpointed(validate_records(articles))
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
         "date_crawled", "language"
     ).parquet(accepted_root)

@@ -2,7 +2,8 @@
 
 Jobs that cut lineage or keep state write under the folder the cluster names
 in ``spark.checkpoint.dir`` (a shared file system on a cluster). Only when the
-session has none, as in local tests, is a fresh local folder created.
+session has none, as in local tests, is a fresh local folder created;
+on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
         return d.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         conf = tempfile.mkdtemp(prefix="newslens-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir().rstrip("/")

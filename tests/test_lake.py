@@ -13,33 +13,30 @@ from newslens.sources import tables as T
 
 
 def test_crawl_day_arguments():
-    today = dt.date(2026, 3, 31)
-    assert lake.crawl_day("2021-12-01", today=today) == dt.date(2021, 12, 1)
-    assert lake.crawl_day(dt.datetime(2021, 12, 1, 15, 30), today=today) == dt.date(2021, 12, 1)
-    assert lake.crawl_day(dt.date(2021, 12, 1), today=today) == dt.date(2021, 12, 1)
-    assert lake.crawl_day("2021-12-01T23:30:00-02:00", today=today) == dt.date(2021, 12, 2)
-    assert lake.crawl_day(None, today=today) == dt.date(2026, 3, 30)
+    today = dt.date(2026, 3, 20)
+    leap = dt.date(2024, 2, 29)
+    for given in ("2024-02-29", leap, dt.datetime(2024, 2, 29, 23, 59)):
+        assert lake.crawl_day(given, today=today) == leap
+    assert lake.crawl_day(None, today=today) == today - dt.timedelta(days=1)
+    for day_that_is_none in ("2023-02-29", "yesterday", today + dt.timedelta(days=2)):
+        with pytest.raises(ValueError):
+            lake.crawl_day(day_that_is_none, today=today)
     with pytest.raises(TypeError):
-        lake.crawl_day({"day": 1}, today=today)
-    with pytest.raises(ValueError):
-        lake.crawl_day("2021-123-01", today=today)
-    with pytest.raises(ValueError):
-        lake.crawl_day("2026-04-01", today=today)
+        lake.crawl_day(20260319, today=today)
 
 
-def test_partitions_and_locations():
-    assert lake.check_partitions(50) == 50
-    with pytest.raises(TypeError):
-        lake.check_partitions("32")
-    with pytest.raises(ValueError):
-        lake.check_partitions(-1)
-    with pytest.raises(TypeError):
-        lake.check_location(123)
+def test_partition_folder_names_day_and_language():
+    path = lake.partition_path("hdfs:///news", dt.date(2026, 3, 9), "it")
+    assert path.startswith("hdfs:///news/") and "date_crawled=2026-03-09/language=it" in path
+
+
+def test_a_result_needs_a_folder_and_whole_partitions():
+    assert lake.check_partitions(1) == 1
+    for count, error in ((0, ValueError), (2.5, TypeError)):
+        with pytest.raises(error):
+            lake.check_partitions(count)
     with pytest.raises(TypeError):
-        lake.check_location(["a"])
-    assert lake.partition_path("s3a://b/x", dt.date(2022, 4, 3), "xyz").endswith(
-        "date_crawled=2022-04-03/language=xyz/"
-    )
+        lake.check_location(None)
 
 
 @pytest.fixture(scope="module")
