@@ -10,6 +10,7 @@ sequences of a group leave empty is small against its size.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 
@@ -36,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = CAPACITY) -
     alone. ``tokenizer`` is the vocabulary file, at the same path everywhere."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, end = WordTokenizer(tokenizer).encode, np.array([END], "<u4").tobytes()
+        words, end = WordTokenizer(tokenizer), np.array([END], "<u4").tobytes()
         names = ["doc_id", "piece", "start", "length", "ids"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
@@ -46,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = CAPACITY) -
         rows, size = [], 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids, doc = to_ids(text.as_py() or "") + end, doc.as_py()
+                ids, doc = words.encode(text.as_py() or "") + end, doc.as_py()
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, part))
@@ -56,6 +57,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = CAPACITY) -
                     rows, size = [], 0
         if rows:
             yield table(rows)
+        # The worker process lives on, and the next task has its own tokenizer.
+        words.forget()
+        del words
+        gc.collect()
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")

@@ -73,3 +73,8 @@ class WordTokenizer:
         if SEPARATORS.search(text):
             return self._library(text)
         return b"".join(map(self._words.__getitem__, text.split()))
+
+    def forget(self) -> None:
+        """Free the remembered words."""
+        self._words.clear()
+        self._parts.clear()
