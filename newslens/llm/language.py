@@ -183,4 +183,5 @@ def language_of(text: str | Column, model: LanguageModel) -> Column:
             out.append((model.languages[int(p.argmax())], float(p.max())))
         return pd.DataFrame(out, columns=["lang", "score"])
 
-    return predict(text)
+    # Spark copies a deterministic function into every later filter on its result.
+    return predict.asNondeterministic()(text)

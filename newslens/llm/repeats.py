@@ -228,19 +228,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return merged_spans(recurring.union(covered).union(singles))
 
 
+def _kept(text: str | None, start, end) -> tuple[bytes, int]:
+    """The remaining bytes, and the number of all bytes."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    if start is None:
+        return data, len(data)
+    return b"".join([data[i:j] for i, j in zip([0, *end], [*start, len(data)])]), len(data)
+
+
 def _cut(text: pd.Series, start: pd.Series, end: pd.Series) -> pd.DataFrame:
     rows = []
     for t, a, z in zip(text, start, end):
-        data = (t or "").encode("utf-8", "surrogatepass")
-        if a is None:
-            rows.append((data, len(data), 0, 0))
-            continue
-        keep = zip([0, *z], [*a, len(data)])
-        kept = b"".join([data[i:j] for i, j in keep])
-        rows.append((kept, len(data), len(data) - len(kept), len(a)))
+        kept, n = _kept(t, a, z)
+        rows.append((kept, n, n - len(kept), 0 if a is None else len(a)))
     return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def _cut_text(text: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else _kept(t, a, z)[0].decode("utf-8", "ignore") for t, a, z in zip(text, start, end)], dtype=object)
+
+
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """``docs`` with the byte ranges to remove, ``_cut_from`` and ``_cut_to``."""
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("tag"), "text")
+    spans = written(repeated_spans(keyed), "spans").select(
+        F.col("doc_id").alias("_cut_id"), F.col("tag").alias("_cut_tag"), F.col("from").alias("_cut_from"), F.col("to").alias("_cut_to"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_cut_id")) & (F.hash("text") == F.col("_cut_tag"))
+    return join_listed(docs, spans, same, "left")
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` (``doc_id, text``), and a last column
     ``cut`` with the remaining bytes ``kept`` and the counts ``n_bytes``,
@@ -250,21 +266,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     elsewhere in the column, in the same text or another. A null text counts as
     empty; texts of under 200 bytes lose nothing; repeated rows are repeats of
     each other."""
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("tag"), "text")
-    spans = written(repeated_spans(keyed), "spans").select(
-        F.col("doc_id").alias("_cut_id"), F.col("tag").alias("_cut_tag"), F.col("from").alias("_cut_from"), F.col("to").alias("_cut_to"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_cut_id")) & (F.hash("text") == F.col("_cut_tag"))
-    found = join_listed(docs, spans, same, "left")
     cut = F.pandas_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return found.select(*docs.columns, cut("text", "_cut_from", "_cut_to").alias("cut"))
+    return _with_spans(docs).select(*docs.columns, cut("text", "_cut_from", "_cut_to").alias("cut"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeats cut from ``text``. A character of which a cut
     leaves only some bytes goes too. Texts that are null stay null."""
-    text = F.when(F.col("text").isNotNull(), F.pandas_udf(_decode, "string")("cut.kept"))
-    return cut_repeats(docs).withColumn("text", text).drop("cut")
-
-
-def _decode(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+    # Spark copies a deterministic function into every later filter on its result.
+    cut = F.pandas_udf(_cut_text, "string").asNondeterministic()
+    return _with_spans(docs).withColumn("text", cut("text", "_cut_from", "_cut_to")).select(docs.columns)
