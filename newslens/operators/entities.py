@@ -22,7 +22,8 @@ from newslens.functions.dictionary import token_tags
 
 from newslens.functions.text import TOKEN_PATTERN, explode_positions, gap_token_matches, let, token_spans, token_texts, with_offsets
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
-from newslens.operators.models import Gazetteer
+from newslens.operators.models import Gazetteer, Lexicon
+from newslens.operators.supplied import SuppliedEncoder, SuppliedTagger
 
 SPANS_TYPE = "array<struct<first:int,last:int,type:string>>"
 _TOKEN_RE = _re.compile(TOKEN_PATTERN)
@@ -55,9 +56,14 @@ def entity_pairs(mention_col: Column) -> Column:
     return F.transform(mention_col, lambda m: F.array(m["name"], m["type"]))
 
 
+def supplied_spans(df: DataFrame, tagger: SuppliedTagger | HeadedEncoder, text: str) -> DataFrame:
+    """Add ``_spans`` with text offsets from the tags of a supplied model."""
+    return locate_spans(df.withColumn("_spans", chunk_tags(tagger.tags(token_texts(text)))), text)
+
+
 def extract_entities(
     df: DataFrame,
-    gazetteer: Gazetteer,
+    gazetteer: Gazetteer | SuppliedTagger | HeadedEncoder,
     *,
     text: str = "text",
     key: str = "article_id",
@@ -69,16 +75,21 @@ def extract_entities(
     """Add ``entities`` (``array<array<string>>`` of ``[name, type]``) to every
     row; a NULL or empty text gives ``[]``. Other columns are kept.
 
-    With ``lexicon`` the same lookup pass also leaves the tone sum ``_s`` for
-    :func:`newslens.operators.sentiment.score_sentiment`.
+    A supplied tagger, or encoder with a head, can stand in for the gazetteer;
+    its own token window applies instead of ``max_tokens``. With a gazetteer
+    and a :class:`Lexicon` the same lookup pass also leaves the tone sum ``_s``
+    for :func:`newslens.operators.sentiment.score_sentiment`.
     """
-    out = annotate(
-        df, key=key, text=text, gazetteer=gazetteer, lexicon=lexicon,
-        max_tokens=max_tokens, distinct=distinct,
-    )
-    out = out.withColumn("entities", entity_pairs(mentions(text)))
-    drop = ["_words", "_spans"] + ([] if lexicon is not None else ["_s"])
-    out = out.drop(*drop)
+    if isinstance(gazetteer, Gazetteer):
+        words = lexicon if isinstance(lexicon, Lexicon) else None
+        out = annotate(
+            df, key=key, text=text, gazetteer=gazetteer, lexicon=words,
+            max_tokens=max_tokens, distinct=distinct,
+        ).drop("_words")
+        out = out if words is not None else out.drop("_s")
+    else:
+        out = supplied_spans(df, gazetteer, text)
+    out = out.withColumn("entities", entity_pairs(mentions(text))).drop("_spans")
     if filter_non_entities:
         out = filter_with_entities(out)
     return out
@@ -192,11 +203,9 @@ def vocabulary_tags(token_vectors: DataFrame, head) -> DataFrame:
     return token_vectors.select(F.col("token"), head_logits_tag(F.col("vector"), head).alias("tag"))
 
 
-def collect_head(tag_head: DataFrame, max_rows: int = 10_000) -> list[tuple[str, int, list[float], float]]:
-    """Bring a linear tag head (a small model) to the driver, checking its size."""
-    n = tag_head.count()
-    if n > max_rows:
-        raise ValueError(f"tag head has {n} rows; at most {max_rows} are supported")
+def collect_head(tag_head: DataFrame) -> list[tuple[str, int, list[float], float]]:
+    """Bring a linear tag head to the driver. It is a model with one row per
+    tag, not data that grows."""
     rows = tag_head.select("tag", "tag_order", "weights", "bias").orderBy("tag_order").collect()
     return [(r["tag"], int(r["tag_order"]), [float(x) for x in r["weights"]], float(r["bias"])) for r in rows]
 
@@ -258,6 +267,21 @@ def spans_from_token_tags(tagged: DataFrame, *, key: str = "article_id") -> Data
     return inside.select(F.col(key), chunk_indexed(F.col("_it")).alias("_spans"))
 
 
+@dataclass(frozen=True)
+class HeadedEncoder:
+    """A supplied contextual encoder and the linear head that tags its vectors.
+    Tokens from ``max_tokens`` on belong to no entity."""
+
+    encoder: SuppliedEncoder
+    tag_head: DataFrame
+    max_tokens: int | None = DEFAULT_MAX_TOKENS
+
+    def tags(self, words: Column) -> Column:
+        head = collect_head(self.tag_head)
+        seen = words if self.max_tokens is None else F.slice(words, 1, self.max_tokens)
+        return F.transform(self.encoder.vectors(seen), lambda v: head_logits_tag(v, head))
+
+
 @dataclass(frozen=True)
 class EmbeddingTagger:
     """The embedding route's default model: a token-vector table (tokens

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newslens.functions.tone import polarity_score, tone_label, tone_probabilities
 from newslens.operators.annotate import annotate
 from newslens.operators.models import Lexicon
+from newslens.operators.supplied import SuppliedClassifier
 
 SCORE_COLUMNS = ("positive", "neutral", "negative", "score")
 
@@ -82,7 +83,14 @@ def classify_sentiment(df: DataFrame, lexicon: Lexicon, *, text: str = "text", k
     ).drop("_s")
 
 
-def score_sentiment(df: DataFrame, lexicon: Lexicon | None = None, *, text: str = "text",
+def _supplied_tone(df: DataFrame, classifier: SuppliedClassifier, text: str) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with the classifier's answer in ``_c``, and the tone columns from it."""
+    p = class_probabilities("_c.probabilities")
+    tone = {**p, "score": polarity_score(p["positive"], p["negative"]), "label": F.col("_c.label")}
+    return df.withColumn("_c", classifier.classify(F.col(text))), tone
+
+
+def score_sentiment(df: DataFrame, lexicon: Lexicon | SuppliedClassifier | None = None, *, text: str = "text",
                     key: str = "article_id", entities: str = "entities",
                     distinct: bool = False) -> DataFrame:
     """Score each headline that already carries its entity list.
@@ -91,19 +99,22 @@ def score_sentiment(df: DataFrame, lexicon: Lexicon | None = None, *, text: str
     ``Predicted_Entity_and_Sentiment`` (each ``[name, type]`` with the headline
     label appended) and drops ``entities``. Other columns pass through. If the
     rows already carry a tone sum ``_s`` from the entity pass, the lexicon is
-    not consulted again.
+    not consulted again. A supplied classifier can stand in for the lexicon;
+    its label is then stamped on the entities.
     """
     required = {text, entities}
     missing = sorted(required - set(df.columns))
     if missing:
         raise ValueError(f"input lacks column(s) {missing}")
-    out = df
-    if "_s" not in out.columns:
-        if lexicon is None:
-            raise ValueError("a lexicon is needed when rows carry no tone sum")
-        out = with_tone_sum(out, lexicon, text=text, key=key, distinct=distinct)
-    t = tone_columns("_s")
+    if isinstance(lexicon, SuppliedClassifier):
+        out, t = _supplied_tone(df, lexicon, text)
+    else:
+        out, t = df, tone_columns("_s")
+        if "_s" not in out.columns:
+            if lexicon is None:
+                raise ValueError("a lexicon is needed when rows carry no tone sum")
+            out = with_tone_sum(out, lexicon, text=text, key=key, distinct=distinct)
     for name in SCORE_COLUMNS:
         out = out.withColumn(name, t[name])
     out = out.withColumn("Predicted_Entity_and_Sentiment", label_entities(entities, t["label"]))
-    return out.drop("_s", entities)
+    return out.drop("_s", "_c", entities)

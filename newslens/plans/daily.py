@@ -45,10 +45,13 @@ def analyse_headlines(
 
     Entity and tone lookups share one pass; rows whose headline mentions no
     entity are dropped before scoring. Duplicate records give duplicate rows.
+    Supplied models can stand in for the gazetteer (a tagger, or an encoder
+    with a head) and for the lexicon (a classifier), here and in every job
+    built on this function.
     """
     with_entities = extract_entities(df, gazetteer, text="text", key=key, lexicon=lexicon)
     kept = filter_with_entities(with_entities)
-    scored = score_sentiment(kept, text="text", key=key)
+    scored = score_sentiment(kept, lexicon, text="text", key=key)
     return project_results(scored, extra)
 
 

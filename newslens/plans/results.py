@@ -158,19 +158,24 @@ def _latest_per_url(df: DataFrame) -> DataFrame:
 
 
 def upsert_day(current: DataFrame | None, day_rows: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon) -> DataFrame:
-    """Merge one crawl day into the url-keyed table: the newer version of a
-    url wins, and a url whose newest version mentions no entity is removed."""
+    """Merge one crawl day into the url-keyed table: the newer version of a url
+    wins. A url whose newest version mentions no entity stays as a row marked
+    ``deleted``, so that an older version merged later doesn't bring it back."""
     from newslens.operators.entities import extract_entities
     from newslens.operators.sentiment import score_sentiment
 
     prepared = _prepare_lake_rows(day_rows)
     ent = extract_entities(prepared, gazetteer, text="text", lexicon=lexicon)
-    scored = score_sentiment(ent.withColumn("_has", F.size("entities") > 0), text="text")
-    new = scored.select(*UPSERT_COLUMNS, "crawled_at", "_has")
+    scored = score_sentiment(ent.withColumn("deleted", F.size("entities") == 0), lexicon, text="text")
+    new = scored.select(*UPSERT_COLUMNS, "crawled_at", "deleted")
     if current is not None:
-        new = current.select(*UPSERT_COLUMNS, "crawled_at", F.lit(True).alias("_has")).unionByName(new)
-    merged = _latest_per_url(new)
-    return merged.where(F.col("_has")).drop("_has")
+        new = current.select(*UPSERT_COLUMNS, "crawled_at", "deleted").unionByName(new)
+    return _latest_per_url(new)
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of one version of the url-keyed table."""
+    return spark.read.parquet(path).where(~F.col("deleted")).drop("deleted")
 
 
 def upsert_by_url(
@@ -185,7 +190,8 @@ def upsert_by_url(
     """Merge crawl days, in order, into a url-keyed table kept as versioned
     snapshots under ``table_root`` (``v00001``, ...); each version is written
     completely before the next day reads it. Returns the newest version's
-    path. Existing versions are kept; the newest complete one is current."""
+    path, for :func:`read_upserted`. Existing versions are kept; the newest
+    complete one is current."""
     lake_df = lake.scan_articles(spark, lake_root)
     if days is None:
         days = sorted(r["date_crawled"] for r in lake_df.select("date_crawled").distinct().collect())

@@ -64,7 +64,7 @@ def _embedding_tagger(spark, root) -> E.EmbeddingTagger:
 
 
 def _embedding_tags(spark, root, articles: DataFrame) -> DataFrame:
-    """Distinct articles with ``_words`` and ``_tags`` from the embedding route,
+    """The articles with ``_words`` and ``_tags`` from the embedding route,
     in-row when the vocabulary is within the inline bound; per-token rows
     joined to the vocabulary's tags and regrouped otherwise."""
     tagger = _embedding_tagger(spark, root)
@@ -74,7 +74,9 @@ def _embedding_tags(spark, root, articles: DataFrame) -> DataFrame:
         from newslens.functions.dictionary import token_tags
 
         return a.withColumn("_tags", token_tags(F.col("_words"), by_tag, dflt, DEFAULT_MAX_TOKENS))
-    tagged = E.tag_token_rows(E.token_rows(articles, text="title"), _token_vectors(spark, root), head)
+    # Copies of a record share their id, so only one of them is tagged.
+    once = dedupe_by_key(articles.select("article_id", "title"))
+    tagged = E.tag_token_rows(E.token_rows(once, text="title"), _token_vectors(spark, root), head)
     grouped = tagged.groupBy("article_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "tag"))).alias("_pt")
     ).select("article_id", F.transform("_pt", lambda x: x["tag"]).alias("_tags"))

@@ -11,8 +11,9 @@ stopped query resumes where it left off:
   batch id, so a replayed batch rewrites the same snapshot instead of counting
   twice, and late records update the periods they belong to.
 
-The default models are matched in-row, so these plans need no stream-static
-join; a gazetteer or lexicon beyond the inline bound is rejected here.
+Jobs that count per micro-batch accept a gazetteer of any size. The two that
+append straight from the stream match their models in-row, and reject a
+gazetteer or lexicon beyond the inline bound.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ def article_stream(spark: SparkSession, source: str, *, files_per_batch: int | N
 
 
 def _require_inline(gazetteer: Gazetteer | None, lexicon: Lexicon | None) -> None:
-    if gazetteer is not None and not isinstance(gazetteer.plan(), InlineNames):
+    if isinstance(gazetteer, Gazetteer) and not isinstance(gazetteer.plan(), InlineNames):
         raise ValueError("streaming needs a gazetteer within the inline size bound")
-    if lexicon is not None and not isinstance(lexicon.plan(), InlineWords):
+    if isinstance(lexicon, Lexicon) and not isinstance(lexicon.plan(), InlineWords):
         raise ValueError("streaming needs a lexicon within the inline size bound")
 
 
@@ -122,16 +123,17 @@ def stream_hourly_entity_mentions(spark: SparkSession, source: str, table: str,
     arrive; the newest snapshot under ``table`` is the current result."""
     from newslens.operators.mentions import annotated_articles
 
-    _require_inline(gazetteer, None)
     distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("crawled_at",))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a large gazetteer reads it more than once
         ann = annotated_articles(batch, gazetteer, None, columns=("crawled_at",), dedupe=False)
         m = mention_rows(ann, ("crawled_at",))
         delta = m.groupBy(hour_utc("crawled_at").alias("hour"), "name", "type").agg(
             F.count(F.lit(1)).alias("mentions")
         )
         merge_counts(spark, table, batch_id, delta, ["hour", "name", "type"])
+        batch.unpersist()
 
     w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
@@ -147,11 +149,11 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
     :func:`finish_spike_alerts` completes the rest when the input ends."""
     from newslens.operators.mentions import annotated_articles
 
-    _require_inline(gazetteer, None)
     distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("date_crawled", "language"))
     first = first_day if isinstance(first_day, dt.date) else dt.date.fromisoformat(str(first_day))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         en = batch.where(F.col("language") == "en")
         ann = annotated_articles(en, gazetteer, None, columns=("date_crawled",), dedupe=False)
         m = mention_rows(ann, ("date_crawled",))
@@ -159,6 +161,7 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
         counts = f"{state}/counts"
         merge_counts(spark, counts, batch_id, delta, ["date_crawled", "name", "type"])
         seen = batch.agg(F.max("date_crawled")).first()[0]
+        batch.unpersist()
         _emit_alerts(spark, state, batch_id, seen - dt.timedelta(days=lateness_days) if seen else None,
                      first, history, min_mentions, ratio)
 

@@ -11,6 +11,7 @@ from newslens.operators.align import attach_scores, nearest_rank_percentiles, ro
 from newslens.operators.graph import connected_components, pagerank
 from newslens.plans import results
 from newslens.plans.daily import analyse_headlines, run_daily
+from newslens.operators.models import Gazetteer, Lexicon
 from newslens.sources import lake
 from newslens.sources import tables as T
 from newslens.streaming import jobs as S
@@ -100,11 +101,30 @@ def test_upsert_keeps_latest_version_per_url(spark, sf_small, small_lake, scratc
     g, lx = T.gazetteer(spark, sf_small), T.lexicon(spark, sf_small)
     path = results.upsert_by_url(spark, small_lake, scratch + "/t", g, lx,
                                  days=[dt.date(2026, 3, d) for d in range(1, 6)])
-    table = spark.read.parquet(path)
+    table = results.read_upserted(spark, path)
     assert table.count() == table.select("url").distinct().count()
     assert table.where(F.size("Predicted_Entity_and_Sentiment") == 0).count() == 0
 
 
+def test_an_older_version_brings_no_deleted_url_back(spark):
+    # Made-up crawls of one page: the edited headline names nobody.
+    names = Gazetteer(spark.createDataFrame([("Acme", "ORG")], "name string, type string"))
+    words = Lexicon(spark.createDataFrame([("wins", 2)], "word string, weight int"))
+    schema = ("article_id long, url string, source_domain string, title string, date_publish timestamp, "
+              "date_crawled date, language string, crawled_at timestamp")
+
+    def crawl(i, title):
+        t = dt.datetime(2026, 3, i, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame([(i, "u", "d", title, t, t.date(), "en", t)], schema)
+
+    table = None
+    for day in (crawl(1, "Acme wins"), crawl(2, "Somebody wins"), crawl(1, "Acme wins")):
+        table = results.upsert_day(table, day, names, words)
+    assert [(r["article_id"], r["deleted"]) for r in table.collect()] == [(2, True)]
+    back = results.upsert_day(table, crawl(3, "Acme again"), names, words)
+    assert [(r["article_id"], r["deleted"]) for r in back.collect()] == [(3, False)]
+
+
 def test_validation_reasons(spark, scratch):
     # Made-up crawl records covering each reason.
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)

@@ -8,9 +8,11 @@ import brute
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from newslens.operators.entities import chunk_tags, entity_pairs, locate_spans, mentions
+from newslens.operators.entities import EmbeddingTagger, HeadedEncoder, chunk_tags, entity_pairs, extract_entities, locate_spans, mentions
 from newslens.operators.sentiment import classify_sentiment
-from newslens.operators.supplied import SuppliedClassifier, SuppliedTagger
+from newslens.operators.supplied import SuppliedClassifier, SuppliedEncoder, SuppliedTagger
+from newslens.plans import text as headline_jobs
+from newslens.plans.daily import analyse_headlines
 from newslens.sources import tables as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,3 +72,42 @@ def test_supplied_classifier_matches_lexicon(spark, sf_small):
     got = {r["article_id"]: r["c"]["label"] for r in sup.collect()}
     exp = {r["article_id"]: r["label"] for r in classify_sentiment(arts, lx, text="title", distinct=True).collect()}
     assert got == exp
+
+
+def _rounded(df):
+    return sorted(
+        (r["article_id"], r["text"], round(r["score"], 9), str(r["Predicted_Entity_and_Sentiment"])) for r in df.collect())
+
+
+def test_daily_analysis_with_supplied_models(spark, sf_small):
+    names = {r["name"]: r["type"] for r in T.table(spark, sf_small, "entity_names").collect()}
+    lx = T.lexicon(spark, sf_small)
+    lex = {r["word"]: r["weight"] for r in lx.words.collect()}
+    rows = T.articles(spark, sf_small).withColumnRenamed("title", "text")
+    expected = _rounded(analyse_headlines(rows, T.gazetteer(spark, sf_small), lx))
+    tagger, classifier = SuppliedTagger(_gazetteer_model(names)), SuppliedClassifier(_lexicon_model(lex))
+    assert expected and _rounded(analyse_headlines(rows, tagger, classifier)) == expected
+    assert _rounded(analyse_headlines(rows, tagger, lx)) == expected
+
+
+def _table_encoder(vectors, width):
+    return lambda: lambda docs: [[vectors.get(w, [0.0] * width) for w in words] for words in docs]
+
+
+def _entities(df):
+    return sorted((r["article_id"], str(r["entities"])) for r in df.collect())
+
+
+def test_routes_over_token_vectors_agree(spark, sf_small, monkeypatch):
+    day = "2026-03-15"
+    inline = _entities(headline_jobs.extract_entities_embedding_route(spark, sf_small, day))
+    vectors, head = T.table(spark, sf_small, "token_vectors"), T.table(spark, sf_small, "tag_head")
+    encoder = SuppliedEncoder(_table_encoder({r["token"]: list(r["vector"]) for r in vectors.collect()}, 16))
+    rows = T.articles(spark, sf_small).where(f"date_crawled = date'{day}' and language = 'en'")
+    assert _entities(extract_entities(rows, HeadedEncoder(encoder, head), text="title")) == inline
+
+    # With every record twice, and a vocabulary beyond the inline bound.
+    monkeypatch.setattr(headline_jobs, "_embedding_tagger", lambda *_: EmbeddingTagger(vectors, head, max_inline_entries=0))
+    monkeypatch.setattr(headline_jobs, "_day_rows", lambda *_: rows.union(rows))
+    joined = _entities(headline_jobs.extract_entities_embedding_route(spark, sf_small, day))
+    assert joined == sorted(inline * 2)
