@@ -7,10 +7,10 @@ each register keeps its earliest arrival. Two registers agree with the
 probability Jaccard similarity of the two texts. Processes are followed only
 until no later arrival can change a register.
 
-Signatures are cut into bands. Texts that share a band meet in a bucket, where
-members are compared with a few leaders instead of with each other; members
-that no leader matches go on to further leaders. Each comparison counts the
-shared shingles exactly. Links are then followed transitively to classes.
+Signatures are cut into bands. Texts that share a band meet in a bucket. Most
+members of a large group are joined by comparing them with one leader; members
+that are still apart are all compared with each other. Each comparison counts
+the shared shingles exactly. Links are then followed transitively to classes.
 
 Identical texts are one text throughout, so a page copied a million times costs
 one comparison.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.hashing import U64, mix, shingles
@@ -34,6 +34,13 @@ SIMILARITY = 0.8
 
 #: Shingles of all compared texts that may be sent to every executor.
 BROADCAST_ELEMENTS = 4_000_000
+#: Members of a bucket that are compared pair by pair.
+FEW = 4
+#: Texts, and shingles of texts, in about half of what is compared at a time.
+TEXTS = 256
+ELEMENTS = 1 << 20
+#: Shingles counted at a time; bounds a task's memory.
+COLUMNS = 4096
 #: Shingles whose arrivals are drawn together; bounds a task's memory.
 TOGETHER = 1 << 17
 
@@ -153,45 +160,97 @@ def _first_ends(links: DataFrame) -> DataFrame:
             return links.select("digest", "root")
 
 
-def _edges(linked: DataFrame) -> DataFrame:
-    return linked.select(F.col("digest").alias("a"), F.col("lead").alias("b"))
+def _forest(link: np.ndarray) -> list[tuple[int, int]]:
+    """Of the links of a square matrix, as few as join the same texts."""
+    left, out = np.ones(len(link), bool), []
+    for start in range(len(link)):
+        todo = [start] if left[start] else []
+        left[start] = False
+        for i in todo:
+            new = np.flatnonzero(link[i] & left).tolist()
+            left[new] = False
+            out += [(i, j) for j in new]
+            todo += new
+    return out
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share."""
+    own = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, item, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    some = count > 1
+    own, item = own[some[item]], (np.cumsum(some) - 1)[item[some[item]]]
+    order = np.argsort(item, kind="stable")
+    own, item = own[order], item[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(some.sum()), COLUMNS):
+        a, z = np.searchsorted(item, [low, low + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[own[a:z], item[a:z] - low] = 1
+        both += has @ has.T
+    return both
+
+
+def _compared(tile: pa.Table, similarity: float) -> pa.Table:
+    """Links ``a, b`` that join the texts of a tile as all its links would."""
+    tile = tile.combine_chunks()
+    sets = [np.asarray(e.values) for e in tile["elements"]]
+    size, both = np.array([len(s) for s in sets]), _shared(sets).astype(np.float64)
+    root = np.unique(np.array(tile["root"].to_pylist(), object), return_inverse=True)[1]
+    link = (both >= similarity * (size[:, None] + size - both)) & (root[:, None] != root)
+    ends = np.array(_forest(link), np.int64).reshape(-1, 2)
+    return pa.table({"a": tile["digest"].take(pa.array(ends[:, 0])), "b": tile["digest"].take(pa.array(ends[:, 1]))})
+
+
+def _tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``bucket, tile, digest, root``: every two texts of a bucket that are of
+    different roots meet in a tile of bounded size. Members are dealt to
+    chunks, and each two chunks are a tile. Large classes have chunks of their
+    own, which need not meet each other."""
+    share = F.greatest(F.lit(ELEMENTS // TEXTS), F.col("n")).cast("long")
+    members = members.join(sizes, "digest").withColumn("share", share)
+    classes = members.groupBy("bucket", "root").agg(F.sum("share").alias("share"))
+    classes = classes.withColumn("own", F.when(F.col("share") >= ELEMENTS, F.col("root")).otherwise(F.lit(b"")))
+    chunks = checkpointed(classes.groupBy("bucket", "own").agg(F.ceil(F.sum("share") / ELEMENTS).alias("chunks")))
+    dealt = members.join(classes.select("bucket", "root", "own"), ["bucket", "root"]).join(chunks, ["bucket", "own"]).select(
+        "bucket", "digest", "root", F.struct("own", F.pmod(F.xxhash64("digest"), "chunks").alias("nth")).alias("chunk"))
+    every = chunks.select("bucket", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("nth"))
+    every = every.select("bucket", F.struct("own", "nth").alias("chunk"))
+    low, high = every.withColumnRenamed("chunk", "low"), every.withColumnRenamed("chunk", "high")
+    # A chunk of small classes also meets itself, in case it is the only one.
+    meet = (F.col("low") <= F.col("high")) & ((F.col("low.own") != F.col("high.own")) | (F.col("low.own") == F.lit(b"")))
+    tiles = low.join(high, "bucket").where(meet).withColumn("tile", F.struct("low", "high"))
+    tiles = tiles.select("bucket", "tile", F.explode(F.array_distinct(F.array("low", "high"))).alias("chunk"))
+    return dealt.join(tiles, ["bucket", "chunk"]).select("bucket", "tile", "digest", "root")
 
 
 def _links(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``a, b`` between texts that share a bucket.
-
-    Leaders are the texts that meet the most others over all buckets. The
-    original of many edited copies is one, although its copies may be too far
-    apart to match each other. First every text is compared with the foremost
-    leader it meets, which joins most of a large group; its members then need no
-    more comparisons. In the rounds that follow, the
-    open members of a bucket are compared with its leaders, unless both are
-    joined. Leaders and the members they matched are closed. Each round has
-    more leaders than the last, so a bucket of unlike texts also ends soon."""
+    """Verified links ``a, b`` that join all texts which links within buckets
+    join.
+
+    First every text is compared with the foremost leader it meets. Leaders are
+    the texts that meet the most others over all buckets: the original of many
+    edited copies is one, although its copies may be too far apart to match each
+    other. This joins most of a large group. Then every two members of a bucket
+    that are still apart are compared: in small buckets pair by pair, in others
+    many at a time."""
     met = members.groupBy("digest").agg(F.sum("size").alias("met"))
     members = checkpointed(members.join(met, "digest").select("bucket", "digest", F.struct(-F.col("met"), F.xxhash64("digest"), "digest").alias("order")))
     first = members.groupBy("bucket").agg(F.min("order").alias("first"))
     pairs = members.join(first, "bucket").groupBy("digest").agg(F.min("first").alias("first"))
     found = _alike(pairs.select("digest", F.col("first.digest").alias("lead")).where("digest <> lead"), elements, similarity)
-    roots = _first_ends(found)
-    open_ = checkpointed(members.join(roots, "digest", "left").select(
-        "bucket", "digest", "order", F.coalesce("root", "digest").alias("root")))
-    leaders = 1
-    while True:
-        w = Window.partitionBy("bucket").orderBy("order")
-        lead = open_.withColumn("nth", F.row_number().over(w)).where(F.col("nth") <= leaders).select(
-            "bucket", F.col("order").alias("before"), F.col("digest").alias("lead"), F.col("root").alias("lead_root"))
-        met = open_.join(lead, "bucket").where("order > before")
-        met = checkpointed(met.select("bucket", "digest", "lead", (F.col("root") != F.col("lead_root")).alias("apart")))
-        if met.where("apart").isEmpty():
-            return _edges(found)
-        linked = _alike(met.where("apart").select("digest", "lead").distinct(), elements, similarity)
-        found = found.union(linked)
-        closed = met.where("not apart").select("bucket", "digest").union(
-            met.join(linked, ["digest", "lead"], "left_semi").select("bucket", "digest")).union(
-            lead.select("bucket", F.col("lead").alias("digest")))
-        open_ = checkpointed(open_.join(closed, ["bucket", "digest"], "left_anti"))
-        leaders *= 8
+    members = members.join(_first_ends(found), "digest", "left").select(
+        "bucket", "digest", F.coalesce("root", "digest").alias("root"))
+    apart = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("x"), F.max("root").alias("y"))
+    members = checkpointed(members.join(apart.where("x <> y").select("bucket", "size"), "bucket"))
+    few = members.where(F.col("size") <= FEW).select("bucket", "digest", "root")
+    other = few.select("bucket", F.col("digest").alias("lead"), F.col("root").alias("lead_root"))
+    pairs = few.join(other, "bucket").where("digest < lead and root <> lead_root").select("digest", "lead").distinct()
+    found = found.union(_alike(pairs, elements, similarity)).select(F.col("digest").alias("a"), F.col("lead").alias("b"))
+    many = members.where(F.col("size") > FEW).drop("size")
+    tiles = _tiles(many, elements.select("digest", F.size("elements").alias("n"))).join(elements, "digest")
+    return found.union(tiles.groupBy("bucket", "tile").applyInArrow(
+        lambda tile: _compared(tile, similarity), "a binary, b binary"))
 
 
 def text_classes(docs: DataFrame, *, similarity: float = SIMILARITY) -> DataFrame:

@@ -14,7 +14,7 @@ from newslens.llm.byte_tokens import encode, encoding, round_trip, stretches
 from newslens.llm.jobs import BYTE_RANKS, GOOD, WORD_VOCABULARY, document_language, document_quality, read
 from newslens.llm.language import UNKNOWN, fit_languages, language_of
 from newslens.llm.main_text import main_text
-from newslens.llm.near_duplicates import one_per_class, text_classes
+from newslens.llm.near_duplicates import _links, components, one_per_class, text_classes
 from newslens.llm.quality import fit_quality, quality_score
 from newslens.llm.repeats import cut_repeats, without_repeats
 from newslens.llm.word_tokens import WordTokenizer
@@ -62,6 +62,16 @@ def test_near_duplicate_classes(spark, odd, odd_texts, sf_small):
     assert Counter(map(tuple, found)) == brute_classes(docs)
 
 
+@pytest.mark.parametrize("n", [4, 7, 600])
+def test_texts_that_link_through_each_other_are_one_class(spark, n):
+    """Each text is similar to the next one only, so no leader matches all."""
+    texts = [(b"%04d" % i, list(range(10 * i, 10 * i + 100))) for i in range(n)]
+    elements = spark.createDataFrame(texts, "digest binary, elements array<int>")
+    members = elements.selectExpr("1L bucket", "digest", f"{n}L size")
+    roots = components(_links(members, elements, 0.8)).collect()
+    assert len(roots) == n and {bytes(r["root"]) for r in roots} == {b"0000"}
+
+
 def test_one_document_of_each_class_stays(odd, nothing):
     kept = one_per_class(odd)
     assert kept.columns == odd.columns
