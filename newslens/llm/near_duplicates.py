@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from newslens.llm.hashing import U64, mix, shingles
 from newslens.sources.work import checkpointed
 
-BANDS = 32
-ROWS = 8
+#: Two texts at the least similarity share no band once in about 300,000 times.
+BANDS = 42
+ROWS = 6
 SIMILARITY = 0.8
 
 #: Shingles of all compared texts that may be sent to every executor.

@@ -14,7 +14,7 @@ from newslens.llm.byte_tokens import encode, encoding, round_trip, stretches
 from newslens.llm.jobs import BYTE_RANKS, GOOD, WORD_VOCABULARY, document_language, document_quality, read
 from newslens.llm.language import UNKNOWN, fit_languages, language_of
 from newslens.llm.main_text import main_text
-from newslens.llm.near_duplicates import _links, components, one_per_class, text_classes
+from newslens.llm.near_duplicates import _links, band_hashes, components, one_per_class, signatures, text_classes
 from newslens.llm.quality import fit_quality, quality_score
 from newslens.llm.repeats import cut_repeats, without_repeats
 from newslens.llm.word_tokens import WordTokenizer
@@ -72,6 +72,12 @@ def test_texts_that_link_through_each_other_are_one_class(spark, n):
     assert len(roots) == n and {bytes(r["root"]) for r in roots} == {b"0000"}
 
 
+def test_lone_pairs_share_a_band():
+    sets = np.random.default_rng(3).integers(0, 1 << 63, (4000, 100)).astype(np.uint64)
+    a, b = (band_hashes(signatures(list(s))) for s in (sets[:, :90], sets[:, 10:]))
+    assert (a == b).any(axis=1).all()
+
+
 def test_one_document_of_each_class_stays(odd, nothing):
     kept = one_per_class(odd)
     assert kept.columns == odd.columns
