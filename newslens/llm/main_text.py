@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -34,9 +35,15 @@ AROUND_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrum
 complementary consent contentinfo cookie cookies copyright disqus footer form header masthead menu modal nav navbar
 navigation newsletter notice pager pagination popup promo promotion recommended related replies reply search share
 sharing sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar widget""".split())
+#: Of these elements and words, those that never name a wrapper of the whole page.
+NEVER_WRAPS = frozenset("nav header footer aside dialog menu".split())
+NEVER_WRAPS_NAMES = frozenset("comment comments disqus replies reply".split())
 #: Elements, classes and roles that hold an article.
 ARTICLE_NAMES = frozenset("article main articlebody".split())
 
+#: Elements that stand in a page's head. Any other ends it, as </head> may be left out.
+HEAD = frozenset("base link meta noscript script style template title".split())
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -51,6 +58,8 @@ class Block:
     links: float
     in_article: bool
     around: bool
+    #: Elements around it that stand around an article, or wrap a whole page.
+    wrappers: tuple[int, ...] = ()
 
 
 def _names(attributes: str) -> set[str]:
@@ -64,8 +73,9 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, bool, bool, bool]] = []  # name, hidden, in article, around
-    hidden = article = around = False
+    outside = ("", False, False, False, ())
+    open_: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []  # name, hidden, in article, around, wrappers
+    _, hidden, article, around, wrappers = outside
     link = 0
 
     def end_block():
@@ -73,7 +83,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             words = len(text.split())
             inside = len(html.unescape(" ".join(linked)).split())
-            out.append(Block(text, words, min(1.0, inside / words), article, around))
+            out.append(Block(text, words, min(1.0, inside / words), article, around, wrappers))
         parts.clear()
         linked.clear()
 
@@ -81,6 +91,10 @@ def blocks(page: str) -> list[Block]:
     while True:
         tag = _MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
+        name = (tag[2] or "").lower() if tag else ""
+        if open_ and open_[-1][0] == "head" and (text.strip() or name and not tag[1] and name not in HEAD):
+            open_.pop()
+            _, hidden, article, around, wrappers = open_[-1] if open_ else outside
         if text and not hidden:
             parts.append(text)
             if link:
@@ -88,7 +102,6 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             break
         at = tag.end()
-        name = (tag[2] or "").lower()
         if name in BLOCKS:
             end_block()
         elif name == "br" and not hidden:
@@ -103,21 +116,38 @@ def blocks(page: str) -> list[Block]:
             if name in ("p", "li", "option", "td", "th", "tr", "dd", "dt") and open_ and open_[-1][0] == name:
                 open_.pop()
             marks = _names(tag[3]) if "=" in tag[3] else set()
-            _, h, a, r = open_[-1] if open_ else ("", False, False, False)
+            _, h, a, r, w = open_[-1] if open_ else outside
             here = name in ARTICLE_NAMES or bool(marks & ARTICLE_NAMES)
             # A header inside an article that holds its headline belongs to it.
             beside = (name in AROUND and not (name == "header" and a)) or (bool(marks & AROUND_NAMES) and name not in ("body", "html"))
-            open_.append((name, h or name in HIDDEN, a or here, r or beside))
+            never = beside and (name in NEVER_WRAPS or bool(marks & NEVER_WRAPS_NAMES))
+            open_.append((name, h or name in HIDDEN, a or here, r or never, (*w, tag.start()) if beside and not never else w))
             if name in RAW:
                 close = re.compile(f"</{name}", re.I).search(page, at)
                 if name in HIDDEN:
                     at = close.start() if close else len(page)
-        _, hidden, article, around = open_[-1] if open_ else ("", False, False, False)
+        _, hidden, article, around, wrappers = open_[-1] if open_ else outside
         link = sum(e[0] == "a" for e in open_[-8:])
     end_block()
+    _unwrap(out)
     return out
 
 
+def _unwrap(found: list[Block]) -> None:
+    """Mark what stands in a wrapper as around the article, unless the wrapper
+    holds most of the unlinked words that may be the article's, as a form or a
+    layout with a sidebar around the whole page does."""
+    may = [b for b in found if not b.around]
+    may = [b for b in may if b.in_article] or may
+    held: Counter[int] = Counter()
+    for b in may:
+        for w in b.wrappers:
+            held[w] += b.words * (1 - b.links)
+    half = sum(b.words * (1 - b.links) for b in may) / 2
+    for b in found:
+        b.around = b.around or any(held[w] <= half for w in b.wrappers)
+
+
 #: Labelled blocks. Columns: in something around an article, in an article;
 #: words and link density of the block, of the one before and of the one after;
 #: main text.

@@ -205,3 +205,18 @@ def test_main_text():
     <aside>Other news</aside><footer>&copy; 2026</footer><script>document.write("<p>no</p>")</script></body></html>"""
     assert main_text(page) == "A & B\nFirst words and more.\nShort."
     assert main_text(None) == main_text("") == main_text("<p>") == ""
+
+
+LONG = "The council met on Monday to hear what the new bridge will cost and when the work on it can begin this year."
+LINKS = '<ul><li><a href="/1">Other news of the day</a></li><li><a href="/2">More news</a></li></ul>'
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id='aspnetForm'>{}</form></body>",
+    "<body><div class='layout has-sidebar'><article>{}</article><div class='sidebar'>Read this too</div></div></body>",
+    "<body><main><h1></h1><div class='has-sidebar'>{}</div></main><section id='comments'><p>" + LONG * 9 + "</p></section></body>",
+    "<html><head><title>t</title><meta charset='utf-8'><body>{}",
+    "<html><head><title>t</title><div>{}</div>",
+])
+def test_main_text_in_a_wrapper_or_after_an_open_head(page):
+    assert main_text(page.format(f"<p>{LONG}</p><p>{LONG}</p>")) == f"{LONG}\n{LONG}"
