@@ -168,6 +168,15 @@ LABELLED = """
 0 1  7 0.30  5 1.00 80 0.00 1
 0 1 70 0.02 12 0.00  0 0.00 1
 0 1  5 0.00 14 0.00  6 0.00 1
+0 1 25 0.00 40 0.00  1 0.00 1
+0 1  5 0.00  0 0.00  3 1.00 1
+0 1  8 0.00  0 0.00 12 1.00 1
+0 1  9 0.00  0 0.00 35 0.00 1
+0 1  5 0.00  2 1.00  0 0.00 1
+0 1 10 0.00 60 0.00  0 0.00 1
+0 1 41 0.00 30 0.00  3 1.00 1
+0 1  6 0.00  8 0.00  2 1.00 1
+0 1  3 0.00  4 1.00  6 1.00 1
 0 1  8 1.00 60 0.00  8 1.00 0
 0 1  5 1.00  5 1.00  5 1.00 0
 0 1  3 1.00 45 0.00 70 0.00 0
@@ -184,6 +193,32 @@ LABELLED = """
 0 0 35 0.00  1 1.00  4 0.00 1
 0 0 12 0.00 64 0.00 70 0.00 1
 0 0  8 0.00 45 0.00 52 0.00 1
+0 0 60 0.00 45 0.00  8 1.00 1
+0 0 34 0.00 50 0.00  2 1.00 1
+0 0 75 0.03  1 1.00  5 1.00 1
+0 0 20 0.00 38 0.00  1 1.00 1
+0 0 28 0.00  3 1.00  6 0.90 1
+0 0  7 0.00 14 0.00 12 0.00 1
+0 0  5 0.00  0 0.00  0 0.00 1
+0 0  2 0.00  6 0.00  0 0.00 1
+0 0  4 0.00  0 0.00 11 0.00 1
+0 0  6 0.00 12 0.00  3 1.00 1
+0 0  3 0.00  4 0.00  9 1.00 1
+0 0  5 0.00  4 1.00 10 0.00 1
+0 0  2 0.00  9 1.00  5 0.00 1
+0 0 30 0.00  0 0.00 40 0.00 1
+0 0 22 0.00  0 0.00  3 1.00 1
+0 0  8 0.00  0 0.00 45 0.00 1
+0 0  9 0.00  2 1.00 40 0.00 1
+0 0  6 0.00  3 1.00 62 0.00 1
+0 0 12 0.00  1 1.00 25 0.00 1
+0 0 11 0.00 40 0.00  3 1.00 1
+0 0  7 0.00 55 0.00  2 1.00 1
+0 0 26 0.00  4 1.00  0 0.00 1
+0 0  2 0.00  3 1.00  6 1.00 0
+0 0  4 0.00  8 1.00 12 1.00 0
+0 0  3 0.00  2 1.00  9 1.00 0
+0 0  6 0.00  5 1.00 20 0.90 0
 0 0  1 1.00  1 1.00  1 1.00 0
 0 0  2 1.00  1 1.00  3 1.00 0
 0 0  4 0.50  2 1.00  9 0.00 0

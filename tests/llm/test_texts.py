@@ -220,3 +220,8 @@ LINKS = '<ul><li><a href="/1">Other news of the day</a></li><li><a href="/2">Mor
 ])
 def test_main_text_in_a_wrapper_or_after_an_open_head(page):
     assert main_text(page.format(f"<p>{LONG}</p><p>{LONG}</p>")) == f"{LONG}\n{LONG}"
+
+
+def test_main_text_beside_links_without_article_markup():
+    page = f"<body><div>{LINKS}</div><div><p>{LONG}</p><p>{LONG}</p></div><div>{LINKS}</div><div><p>{LONG}</p></div>{LINKS}</body>"
+    assert main_text(page) == "\n".join([LONG] * 3)
