@@ -209,12 +209,16 @@ def read_alerts(spark: SparkSession, state: str) -> DataFrame:
 
 
 def stream_windowed_tone(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         gazetteer: Gazetteer, lexicon: Lexicon, *, watermark: str = "6 hours",
+                         gazetteer: Gazetteer, lexicon: Lexicon, *, watermark: str = "7 days",
                          window: str = "1 hour", files_per_batch: int | None = None,
                          available_now: bool = True):
     """Hourly entity tone over publish time, English headlines. The watermark
     on publish time bounds the state: a window is emitted once the watermark
-    passes it, and records older than the watermark are dropped as too late."""
+    passes it, and records older than the watermark are dropped as too late.
+
+    Pages are often crawled days after they were published. Seven days cover
+    nearly all of them but pages from an archive. The windows of the last seven
+    days follow when newer records arrive."""
     from newslens.operators.mentions import annotated_articles
     from newslens.operators.prepare import midnight_utc
 

@@ -167,3 +167,15 @@ def test_daily_plan_shape(spark, sf_small):
     for banned in ("Exchange", "Window", "BatchEvalPython", "ArrowEvalPython", "Join"):
         assert banned not in plan, banned
     assert "PushedFilters" in plan and "2026-03-15" in plan
+
+
+def test_windowed_tone_keeps_pages_crawled_days_after_publishing(spark, sf_small, scratch):
+    g, lx = T.gazetteer(spark, sf_small), T.lexicon(spark, sf_small)
+    day, inbox = dt.datetime(2026, 3, 10, 12), scratch + "/inbox"
+    # Made-up records; the last has no headline and ends the windows before it.
+    for i, (title, age) in enumerate([("Dalnavfen Robotics", 0), ("Dalnavfen Robotics", 2), (None, -30)]):
+        row = (i, title, day - dt.timedelta(days=age), day.date(), "en")
+        spark.createDataFrame([row], "article_id long, title string, date_publish timestamp, date_crawled date, language string"
+                              ).write.mode("append").parquet(inbox)
+        S.stream_windowed_tone(spark, inbox, scratch + "/out", scratch + "/ckpt", g, lx, files_per_batch=1)
+    assert sorted(r["window_start"].day for r in spark.read.parquet(scratch + "/out").collect()) == [8, 10]
