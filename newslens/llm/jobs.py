@@ -16,7 +16,9 @@ from newslens.llm.language import fit_languages, language_of
 from newslens.llm.main_text import extracted
 from newslens.llm.near_duplicates import text_classes
 from newslens.llm.nearest import nearest
+from newslens.llm.ngram_model import learn, text_score
 from newslens.llm.packing import packed_documents
+from newslens.llm.periodic import periodic_runs
 from newslens.llm.quality import fit_quality, quality_score
 from newslens.llm.repeats import cut_repeats
 from newslens.llm.shards import sharded
@@ -109,3 +111,28 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharded(read(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``) the number of its periodic runs, the
+    one that comes round most often, and digests of all runs and of the text
+    that is left when each run keeps only its first period."""
+    runs = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    # The most periods first; then the smallest start, then the smallest period.
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    out = runs.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_max(ranked).alias("top"),
+                      F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return out.select("doc_id", "n_runs", (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
+                      F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a language model of the corpus.
+    Fold 1 of 5 is held out: the model doesn't learn from it."""
+    docs, held = read(spark, folder, "documents"), fold(5).eqNullSafe(1)
+    model = learn(docs.where(~held))
+    scored = docs.select("doc_id", held.alias("held_out"), text_score("text", model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score")
