@@ -23,7 +23,6 @@ import string
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,9 +39,9 @@ START, END = U64(1), U64(2)
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Tokens that a task works on at a time.
-BATCH_TOKENS = 1 << 21
+BATCH_TOKENS = 1 << 20
 #: Bytes of text whose n-grams make up one range of hashes.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
 #: What is known of an n-gram: its occurrences; the different words before it;
 #: and as a context: the sum of the counts after it, and how many of these
 #: counts are 1, 2 and more.
@@ -156,7 +155,6 @@ def write_arrays(folder: str, level: int, part: int, arrays: list[np.ndarray]) -
     store.move(unfinished, path)
 
 
-@lru_cache(maxsize=None)
 def read_arrays(folder: str, level: int, part: int) -> list[np.ndarray]:
     """The arrays of one file: mapped into memory where the shared folder is a
     mounted one, else read. No arrays if no n-gram fell into this range."""
