@@ -100,14 +100,6 @@ def with_offsets(spans: Column, words: Column, matches: Column) -> Column:
     )
 
 
-def span_text(text, tokens, first, last) -> Column:
-    """Text of ``text`` from the start of token ``first`` to the end of token
-    ``last`` (0-based token indices into ``tokens``), inner white space kept."""
-    b = F.get(tokens, first)["begin"]
-    e = F.get(tokens, last)["end"]
-    return F.substring(_col(text), b + 1, e - b)
-
-
 def is_blank(text) -> Column:
     """True when text is NULL, empty or only (Unicode) white space."""
     t = _col(text)
@@ -154,3 +146,30 @@ def assemble_document(text) -> Column:
     0-based inclusive character bounds; NULL text becomes an empty document."""
     t = F.coalesce(_col(text), F.lit(""))
     return F.struct(t.alias("text"), F.lit(0).alias("begin"), (F.length(t) - 1).alias("end"))
+
+
+# Before and after every line break, and between a full stop, question mark or
+# exclamation mark and the white space after it.
+_SENTENCE_EDGE = r"(?<=[\r\n])|(?=[\r\n])|(?<=[.!?])(?=[ \t])"
+
+
+def sentences(document: Column) -> Column:
+    """The sentences of an assembled document, in order and in the same form:
+    ``array<struct<text, begin, end>>`` with 0-based inclusive bounds in the
+    document. Pieces without a token are no sentences."""
+    def located(pieces):
+        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("ends"))
+        ends = F.aggregate(
+            pieces, start,
+            lambda acc, p: F.struct((acc["total"] + F.length(p)).alias("total"),
+                                    F.array_append(acc["ends"], acc["total"] + F.length(p)).alias("ends")),
+            lambda acc: acc["ends"])
+        return F.zip_with(pieces, ends, lambda p, e: F.struct(p.alias("text"), (e - F.length(p)).alias("begin"), (e - 1).alias("end")))
+
+    found = let(F.split(document["text"], _SENTENCE_EDGE), located)
+    return F.filter(found, lambda s: s["text"].rlike(r"[^ \t\r\n]"))
+
+
+def folded_word(word: Column) -> Column:
+    """A token without regard to case and to one possessive at its end."""
+    return F.regexp_replace(F.lower(word), r"'s$", "")

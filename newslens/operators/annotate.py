@@ -16,7 +16,9 @@ by joins on the distinct keys, joined back by ``key``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.dictionary import hit_count, mention_spans, weight_sum
@@ -39,6 +41,7 @@ def annotate(
     max_tokens: int | None = DEFAULT_MAX_TOKENS,
     distinct: bool = False,
     tone_hits: bool = False,
+    fold: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``_words``, ``_spans`` and ``_s`` (see module docstring); with
     ``tone_hits`` also ``_hits``, the number of tokens found in the lexicon.
@@ -46,7 +49,12 @@ def annotate(
     ``key`` identifies identical records (crawl copies share ``article_id``);
     it is used only on the join route, where each distinct key is looked up
     once. ``distinct=True`` promises one row per key there.
+
+    ``fold`` is applied to every token before names are looked up, so names
+    must be folded too; spans and offsets are still those of the text itself.
     """
+    if fold is not None and lexicon is not None:
+        raise ValueError("tokens are folded for names only")
     g = gazetteer.plan() if gazetteer is not None else None
     lx = lexicon.plan() if lexicon is not None else None
     join_names = g is not None and not isinstance(g, InlineNames)
@@ -56,7 +64,8 @@ def annotate(
         w, m = b["w"], b["m"]
         fields = [w.alias("words"), m.alias("matches")]
         if isinstance(g, InlineNames):
-            spans = with_offsets(mention_spans(w, g.by_type, max_tokens), w, m)
+            looked_up = w if fold is None else F.transform(w, fold)
+            spans = with_offsets(mention_spans(looked_up, g.by_type, max_tokens), w, m)
         else:
             spans = F.array().cast(SPANS_TYPE)
         fields.append(spans.alias("spans"))
@@ -86,7 +95,8 @@ def annotate(
             words=lx.side if join_words else None,
         )
         base = df if distinct else df.select(F.col(key), F.col(text)).dropDuplicates([key])
-        base = base.select(F.col(key), token_texts(text).alias("_words"))
+        words = token_texts(text)
+        base = base.select(F.col(key), (words if fold is None else F.transform(words, fold)).alias("_words"))
         hits = dictionary_hits(base, key, "_words", refs, max_tokens)
         keep = [F.col(key)]
         if join_names:

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.functions.text import domain_key, explode_positions
+from newslens.functions.text import domain_key, explode_positions, headline_key
 from newslens.operators.lookup import bounded_broadcast
+from newslens.operators.sentiment import tone_columns
 
 
 def _day(d) -> F.Column:
@@ -231,6 +232,35 @@ def country_entity_tone(m: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def outlet_kind_tone(m: DataFrame, sites: DataFrame) -> DataFrame:
+    """Entity mentions and mean score by the kind of outlet (wire, newspaper,
+    blog, ...); mentions on unregistered sites have a NULL kind. Mentions are
+    added up per site first, so a large site isn't joined row by row."""
+    per_site = m.groupBy("name", "type", domain_key("source_domain").alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_sum"))
+    reg = bounded_broadcast(sites.select(F.col("domain").alias("_k"), "outlet_kind"))
+    return per_site.join(reg, "_k", "left").groupBy("name", "type", "outlet_kind").agg(
+        F.sum("_n").alias("mentions"), (F.sum("_sum") / F.sum("_n")).alias("avg_score"))
+
+
+def daily_briefing(m: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most strongly toned stories per crawl day and entity.
+
+    ``m`` has one row per article and entity, with the article's columns and
+    its tone sum ``_s``. Articles with the same headline are one story, shown by
+    its earliest crawl. Each task keeps only its own best ``k`` stories of an
+    entity before they are ranked together."""
+    shown = F.min(F.struct("crawled_at", "article_id", "title", "url", "_s"))
+    stories = m.groupBy("date_crawled", "name", "type", headline_key("title").alias("_story")).agg(
+        shown.alias("_a"), F.count_distinct(domain_key("source_domain")).alias("sites"))
+    best = Window.partitionBy("date_crawled", "name", "type").orderBy(
+        F.abs("_a._s").desc(), F.col("sites").desc(), "_a.article_id")
+    top = stories.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    t = tone_columns("_a._s")
+    return top.select("date_crawled", "name", "type", "rank", "_a.article_id", "_a.title", "_a.url",
+                      t["label"].alias("label"), t["score"].alias("score"), "sites")
+
+
 def site_enrichment(annotated: DataFrame, sites: DataFrame) -> DataFrame:
     """Articles with at least one mention, with registry details of their site
     (NULL for unregistered sites) and the headline label."""

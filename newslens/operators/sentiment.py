@@ -16,6 +16,7 @@ from newslens.functions.tone import polarity_score, tone_label, tone_probabiliti
 from newslens.operators.annotate import annotate
 from newslens.operators.models import Lexicon
 from newslens.operators.supplied import SuppliedClassifier
+from newslens.operators.trained import TrainedClassifier
 
 SCORE_COLUMNS = ("positive", "neutral", "negative", "score")
 
@@ -83,14 +84,16 @@ def classify_sentiment(df: DataFrame, lexicon: Lexicon, *, text: str = "text", k
     ).drop("_s")
 
 
-def _supplied_tone(df: DataFrame, classifier: SuppliedClassifier, text: str) -> tuple[DataFrame, dict[str, Column]]:
+def _model_tone(df: DataFrame, classifier: SuppliedClassifier | TrainedClassifier, text: str) -> tuple[DataFrame, dict[str, Column]]:
     """``df`` with the classifier's answer in ``_c``, and the tone columns from it."""
     p = class_probabilities("_c.probabilities")
     tone = {**p, "score": polarity_score(p["positive"], p["negative"]), "label": F.col("_c.label")}
+    if isinstance(classifier, TrainedClassifier):
+        return classifier.answers(df, text, "_c"), tone
     return df.withColumn("_c", classifier.classify(F.col(text))), tone
 
 
-def score_sentiment(df: DataFrame, lexicon: Lexicon | SuppliedClassifier | None = None, *, text: str = "text",
+def score_sentiment(df: DataFrame, lexicon: Lexicon | SuppliedClassifier | TrainedClassifier | None = None, *, text: str = "text",
                     key: str = "article_id", entities: str = "entities",
                     distinct: bool = False) -> DataFrame:
     """Score each headline that already carries its entity list.
@@ -99,15 +102,15 @@ def score_sentiment(df: DataFrame, lexicon: Lexicon | SuppliedClassifier | None
     ``Predicted_Entity_and_Sentiment`` (each ``[name, type]`` with the headline
     label appended) and drops ``entities``. Other columns pass through. If the
     rows already carry a tone sum ``_s`` from the entity pass, the lexicon is
-    not consulted again. A supplied classifier can stand in for the lexicon;
-    its label is then stamped on the entities.
+    not consulted again. A supplied or trained classifier can stand in for the
+    lexicon; its label is then stamped on the entities.
     """
     required = {text, entities}
     missing = sorted(required - set(df.columns))
     if missing:
         raise ValueError(f"input lacks column(s) {missing}")
-    if isinstance(lexicon, SuppliedClassifier):
-        out, t = _supplied_tone(df, lexicon, text)
+    if isinstance(lexicon, SuppliedClassifier | TrainedClassifier):
+        out, t = _model_tone(df, lexicon, text)
     else:
         out, t = df, tone_columns("_s")
         if "_s" not in out.columns:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators import labels as L
 from newslens.operators.mentions import annotated_articles
+from newslens.operators.prepare import dedupe_by_key
+from newslens.operators.sentiment import class_probabilities, polarity_score
+from newslens.operators.trained import TrainedClassifier, train_classifier
 from newslens.sources import tables as T
+from newslens.sources.work import fresh_folder
+
+log = logging.getLogger(__name__)
 
 
 def _norm(spark, root) -> DataFrame:
@@ -45,3 +53,32 @@ def evaluate_tone_vs_labels(spark: SparkSession, root: str) -> DataFrame:
         "article_id", F.col("label").alias("predicted")
     )
     return L.evaluate_against_gold(pred, gold)
+
+
+def train_tone_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train a tone classifier on the majority labels of English headlines and
+    score every English headline with it.
+
+    Every fifth article by id is held out. How the held-out labels were
+    predicted is logged and written beside the model, as ``<model_path>-held-out``
+    (``gold, predicted, articles``). The model is saved under ``model_path``,
+    by default in the working folder, for :meth:`TrainedClassifier.load`.
+    """
+    path = model_path or fresh_folder(spark, "tone-classifier")
+    english = dedupe_by_key(T.articles(spark, root).where(F.col("language") == "en").select("article_id", "title"))
+    gold = L.majority_label(_norm(spark, root)).where(F.col("label").isNotNull()).select("article_id", F.col("label").alias("gold"))
+    labelled = english.join(gold, "article_id")
+    held_out = F.col("article_id") % 5 == 0
+    train_classifier(labelled.where(~held_out), text="title", label="gold").save(path)
+
+    model = TrainedClassifier.load(path)
+    predicted = model.answers(labelled.where(held_out), "title", "_c").select("article_id", F.col("_c.label").alias("predicted"))
+    L.evaluate_against_gold(predicted, gold).write.parquet(f"{path}-held-out")
+    found = spark.read.parquet(f"{path}-held-out").agg(
+        F.sum("articles").alias("n"), F.sum(F.when(F.col("gold") == F.col("predicted"), F.col("articles"))).alias("right")).first()
+    log.info("tone classifier %s: %s of %s held-out headlines right", path, found["right"] or 0, found["n"] or 0)
+
+    p = class_probabilities("_c.probabilities")
+    return model.answers(english, "title", "_c").select(
+        "article_id", F.col("_c.label").alias("label"), *[p[k].alias(k) for k in ("positive", "neutral", "negative")],
+        polarity_score(p["positive"], p["negative"]).alias("score"))

@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.text import explode_positions
 from newslens.operators import reports as R
 from newslens.operators import sites as S
+from newslens.operators.annotate import annotate
+from newslens.operators.entities import mentions
 from newslens.operators.mentions import annotated_articles, mention_rows
+from newslens.operators.prepare import dedupe_by_key
 from newslens.sources import tables as T
 
 
@@ -133,6 +137,22 @@ def country_entity_tone(spark: SparkSession, root: str) -> DataFrame:
     return R.country_entity_tone(m, T.table(spark, root, "source_sites"))
 
 
+def entity_sentiment_by_outlet_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Entity mentions and mean tone by kind of outlet."""
+    m = mention_rows(_mentions(spark, root, ("source_domain",)), ("source_domain",))
+    return R.outlet_kind_tone(m, T.table(spark, root, "source_sites"))
+
+
+def entity_daily_briefing(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` most strongly toned stories about each entity on each crawl
+    day, syndicated headlines once, with link and reach."""
+    a = dedupe_by_key(T.articles(spark, root).select("article_id", "title", "url", "source_domain", "date_crawled", "crawled_at"))
+    ann = annotate(a, text="title", gazetteer=T.gazetteer(spark, root), lexicon=T.lexicon(spark, root), distinct=True)
+    entities = F.array_distinct(F.transform(mentions("title"), lambda m: F.struct(m["name"].alias("name"), m["type"].alias("type"))))
+    m = explode_positions(ann, entities, *a.columns, "_s", value="e").select(*a.columns, "_s", "e.name", "e.type")
+    return R.daily_briefing(m, k)
+
+
 def site_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Labelled articles with mentions, enriched with site registry details."""
     ann = _mentions(spark, root, ("source_domain",))
@@ -320,7 +340,6 @@ def story_clusters(spark: SparkSession, root: str, threshold: float = 0.8) -> Da
     four distinct tokens) clustered into stories across crawls and sites."""
     from newslens.functions.text import token_texts
     from newslens.operators import stories
-    from newslens.operators.prepare import dedupe_by_key
 
     a = dedupe_by_key(T.articles(spark, root).select("article_id", "title"))
     sets = stories.token_sets(a.withColumn("_words", token_texts("title")))

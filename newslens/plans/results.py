@@ -53,7 +53,7 @@ def _done_pairs(spark: SparkSession, state: str) -> DataFrame:
     return spark.createDataFrame([], PAIR_SCHEMA)
 
 
-def _rows_of(lake_rows: DataFrame, pairs: list[tuple]) -> DataFrame:
+def rows_of(lake_rows: DataFrame, pairs: list[tuple]) -> DataFrame:
     """Rows of the given (crawl day, language) pairs. The days and languages
     prune partitions; a join with the pairs decides."""
     wanted = lake_rows.sparkSession.createDataFrame(pairs, PAIR_SCHEMA)
@@ -76,7 +76,7 @@ def _empty_pairs(result_root: str, rows: DataFrame, pairs: list[tuple]) -> None:
                 rows.drop("date_crawled", "language").limit(0).write.mode("overwrite").parquet(path)
 
 
-def _replace_pairs(df: DataFrame, result_root: str, pairs: list[tuple]) -> None:
+def replace_pairs(df: DataFrame, result_root: str, pairs: list[tuple]) -> None:
     """Replace the result rows of exactly these pairs by ``df``."""
     df = checkpointed(df)
     _write_pairs(df, result_root)
@@ -115,7 +115,7 @@ def backfill(
         if stop_after_jobs is not None and job >= stop_after_jobs:
             break
         batch = todo[i:i + step]
-        _replace_pairs(analyse_pairs(_rows_of(lake_df, batch), gazetteer, lexicon), result_root, batch)
+        replace_pairs(analyse_pairs(rows_of(lake_df, batch), gazetteer, lexicon), result_root, batch)
         spark.createDataFrame(batch, PAIR_SCHEMA).coalesce(1).write.mode("append").parquet(state)
         processed.extend(batch)
     return processed
@@ -136,7 +136,7 @@ def rerun_day(
     of the result table."""
     d = lake.crawl_day(day)
     rows = lake.read_partition(spark, lake_root, d, language)
-    _replace_pairs(analyse_pairs(rows, gazetteer, lexicon), result_root, [(d, language)])
+    replace_pairs(analyse_pairs(rows, gazetteer, lexicon), result_root, [(d, language)])
     state = state or result_root.rstrip("/") + "_done"
     done = _done_pairs(spark, state).where(
         (F.col("date_crawled") == F.lit(d)) & (F.col("language") == F.lit(language))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import explode_positions, token_texts
+from newslens.functions.text import assemble_document, explode_positions, folded_word, sentences, token_texts
 from newslens.operators import entities as E
 from newslens.operators.annotate import DEFAULT_MAX_TOKENS, annotate
+from newslens.operators.lookup import bounded_broadcast
 from newslens.operators.mentions import annotated_articles
+from newslens.operators.models import Gazetteer
 from newslens.operators.prepare import dedupe_by_key
 from newslens.operators.sentiment import classify_sentiment as classify
 from newslens.operators.sentiment import score_sentiment as score
+from newslens.operators.sentiment import tone_columns
 from newslens.sources import lake
 from newslens.sources import tables as T
 
@@ -181,3 +184,72 @@ def headline_annotations(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct article: mentions, tone label and score (a building block
     for custom reports)."""
     return annotated_articles(T.articles(spark, root), T.gazetteer(spark, root), T.lexicon(spark, root))
+
+
+def _span_names(words: str = "_words", spans: str = "_spans"):
+    """The tokens of each span, joined by single spaces."""
+    return F.transform(spans, lambda s: F.array_join(F.slice(words, s["first"] + 1, s["last"] - s["first"] + 1), " "))
+
+
+def description_entity_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entity mention in the articles' descriptions, with the tone
+    of the sentence that it stands in. Sentences of any length are searched whole."""
+    a = _distinct_articles(spark, root, "description", "date_crawled", "language")
+    cut = sentences(assemble_document("description"))
+    rows = explode_positions(a, cut, "article_id", "date_crawled", "language", pos="sentence_index", value="_sentence")
+    rows = rows.select("*", "_sentence.text", F.concat_ws(":", "article_id", "sentence_index").alias("_key"))
+    ann = annotate(rows, key="_key", text="text", gazetteer=T.gazetteer(spark, root), lexicon=T.lexicon(spark, root),
+                   max_tokens=None, distinct=True)
+    found = F.arrays_zip(_span_names().alias("name"), F.transform("_spans", lambda s: s["type"]).alias("type"))
+    keep = ("article_id", "sentence_index", "date_crawled", "language", "_s")
+    m = explode_positions(ann, found, *keep, pos="mention_index", value="m")
+    tone = tone_columns("_s")
+    return m.select("article_id", "sentence_index", "mention_index", "m.name", "m.type", tone["label"].alias("label"),
+                    tone["score"].alias("score"), "date_crawled", "language")
+
+
+def compare_entity_models(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions that the gazetteer and the embedding route agree on, and those
+    that only one of them finds, per language and entity type."""
+    a = _distinct_articles(spark, root, "title", "language")
+    g = annotate(a, text="title", gazetteer=T.gazetteer(spark, root), distinct=True)
+    bare = F.transform("_spans", lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"), s["type"].alias("type")))
+    both = _embedding_spans(spark, root, g.select("article_id", "title", "language", bare.cast(E.SPANS_TYPE).alias("_named")))
+    both = both.withColumn("_agreed", F.array_intersect("_named", "_spans"))
+
+    def marked(spans, mark):
+        return F.transform(spans, lambda s: F.struct(s["type"].alias("type"), F.lit(mark).alias("mark")))
+
+    found = F.concat(marked("_agreed", "both"), marked(F.array_except("_named", "_agreed"), "gazetteer"),
+                     marked(F.array_except("_spans", "_agreed"), "embedding"))
+    m = explode_positions(both, found, "language", value="m").groupBy("language", F.col("m.type").alias("type"))
+    return m.agg(*[F.count_if(F.col("m.mark") == mark).alias(name) for mark, name in (
+        ("both", "agreed"), ("gazetteer", "gazetteer_only"), ("embedding", "embedding_only"))])
+
+
+def missed_entity_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of each entity that match exactly, and those that match without
+    regard to case and possessives. Of names that then are equal, the one with
+    the smallest id gets the mention."""
+    names = T.table(spark, root, "entity_names").select("entity_id", "name", "type")
+    folded = names.select("entity_id", F.array_join(F.transform(F.split("name", " "), folded_word), " ").alias("name"))
+    folded = folded.groupBy("name").agg(F.min("entity_id").alias("entity_id"))
+
+    a = _distinct_articles(spark, root, "title")
+    exact = annotate(a, text="title", gazetteer=Gazetteer(names), distinct=True).select(
+        "article_id", "title", _span_names().alias("_exact"))
+    loose = annotate(exact, text="title", gazetteer=Gazetteer(folded.withColumn("type", F.lit("any"))), distinct=True, fold=folded_word)
+    loose = loose.withColumn("_words", F.transform("_words", folded_word)).withColumn("_loose", _span_names())
+
+    def marked(found, mark):
+        return F.transform(found, lambda n: F.struct(n.alias("name"), F.lit(mark).alias("loose")))
+
+    found = F.concat(marked("_exact", False), marked("_loose", True))
+    counts = explode_positions(loose, found, value="m").groupBy("m.name", "m.loose").agg(F.count(F.lit(1)).alias("n"))
+    keys = names.select("entity_id", "name", F.lit(False).alias("loose")).unionByName(folded.withColumn("loose", F.lit(True)))
+    per_entity = counts.join(bounded_broadcast(keys), ["name", "loose"]).groupBy("entity_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("loose") == mark, F.col("n"))), F.lit(0)).alias(name)
+          for mark, name in ((False, "exact_mentions"), (True, "loose_mentions"))])
+    return per_entity.join(bounded_broadcast(names), "entity_id").select(
+        "entity_id", "name", "type", "exact_mentions", "loose_mentions",
+        (F.col("loose_mentions") - F.col("exact_mentions")).alias("gain"))

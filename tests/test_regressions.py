@@ -10,7 +10,7 @@ from newslens.operators.graph import connected_components
 from newslens.operators.models import Gazetteer, Lexicon
 from newslens.operators.sites import approx_distinct_pages_per_domain, headline_length_stats
 from newslens.plans.daily import analyse_headlines
-from newslens.plans.results import _replace_pairs, validate_articles
+from newslens.plans.results import replace_pairs, validate_articles
 from newslens.sources import tables as T
 
 
@@ -49,8 +49,8 @@ def test_recomputed_pair_without_rows_is_emptied(spark, scratch):
                                  "article_id long, date_crawled date, language string")
     path = scratch + "/results"
     both = [(date(2026, 3, 1), "en"), (date(2026, 3, 2), "en")]
-    _replace_pairs(rows, path, both)
-    _replace_pairs(rows.limit(0), path, both[:1])
+    replace_pairs(rows, path, both)
+    replace_pairs(rows.limit(0), path, both[:1])
     assert [r["article_id"] for r in spark.read.parquet(path).collect()] == [2]
 
 
