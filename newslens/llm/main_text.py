@@ -45,8 +45,10 @@ ARTICLE_NAMES = frozenset("article main articlebody".split())
 HEAD = frozenset("base link meta noscript script style template title".split())
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
+#: Elements that an id names by what they say.
+NAMED_BY_CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -58,12 +60,20 @@ class Block:
     links: float
     in_article: bool
     around: bool
-    #: Elements around it that stand around an article, or wrap a whole page.
-    wrappers: tuple[int, ...] = ()
+    #: Kinds of elements around it that stand around an article, or wrap a whole page.
+    wrappers: frozenset[str] = frozenset()
 
 
-def _names(attributes: str) -> set[str]:
-    return {w for found in _NAMES.findall(attributes) for w in _WORDS.findall("".join(found).lower())}
+def _values(attributes: str, ids: bool) -> list[str]:
+    return ["".join(value).lower() for kind, *value in _NAMES.findall(attributes) if ids or kind.lower() != "id"]
+
+
+def _names(element: str, attributes: str, in_article: bool) -> set[str]:
+    """What an element is called. Outside an article the parts of a compound
+    name count too, as in ``site-footer``. Inside, ``entry-header`` is no header."""
+    values = _values(attributes, element not in NAMED_BY_CONTENT)
+    names = {w for v in values for w in (v.split() if in_article else _WORDS.findall(v))}
+    return names - AROUND_NAMES if not in_article and names & ARTICLE_NAMES else names
 
 
 def blocks(page: str) -> list[Block]:
@@ -73,8 +83,9 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    outside = ("", False, False, False, ())
-    open_: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = []  # name, hidden, in article, around, wrappers
+    outside = ("", False, False, False, frozenset())
+    open_: list[tuple[str, bool, bool, bool, frozenset[str]]] = []  # name, hidden, in article, around, wrappers
+    names: Counter[str] = Counter()  # of the open elements
     _, hidden, article, around, wrappers = outside
     link = 0
 
@@ -87,13 +98,16 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked.clear()
 
+    def close():
+        names[open_.pop()[0]] -= 1
+
     at = 0
     while True:
         tag = _MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         name = (tag[2] or "").lower() if tag else ""
         if open_ and open_[-1][0] == "head" and (text.strip() or name and not tag[1] and name not in HEAD):
-            open_.pop()
+            close()
             _, hidden, article, around, wrappers = open_[-1] if open_ else outside
         if text and not hidden:
             parts.append(text)
@@ -109,23 +123,25 @@ def blocks(page: str) -> list[Block]:
         if not name or name in EMPTY:
             continue
         if tag[1]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                del open_[depth:]
+            left = names[name] - 1
+            while names[name] > left >= 0:
+                close()
         else:
             if name in ("p", "li", "option", "td", "th", "tr", "dd", "dt") and open_ and open_[-1][0] == name:
-                open_.pop()
-            marks = _names(tag[3]) if "=" in tag[3] else set()
+                close()
             _, h, a, r, w = open_[-1] if open_ else outside
+            marks = _names(name, tag[3], a) if "=" in tag[3] else set()
             here = name in ARTICLE_NAMES or bool(marks & ARTICLE_NAMES)
             # A header inside an article that holds its headline belongs to it.
             beside = (name in AROUND and not (name == "header" and a)) or (bool(marks & AROUND_NAMES) and name not in ("body", "html"))
             never = beside and (name in NEVER_WRAPS or bool(marks & NEVER_WRAPS_NAMES))
-            open_.append((name, h or name in HIDDEN, a or here, r or never, (*w, tag.start()) if beside and not never else w))
+            kind = " ".join([name, *_values(tag[3], False)]) if beside else name
+            open_.append((name, h or name in HIDDEN, a or here, r or never, w | {kind} if beside and not never and kind not in w else w))
+            names[name] += 1
             if name in RAW:
-                close = re.compile(f"</{name}", re.I).search(page, at)
+                end = re.compile(f"</{name}", re.I).search(page, at)
                 if name in HIDDEN:
-                    at = close.start() if close else len(page)
+                    at = end.start() if end else len(page)
         _, hidden, article, around, wrappers = open_[-1] if open_ else outside
         link = sum(e[0] == "a" for e in open_[-8:])
     end_block()
@@ -134,12 +150,12 @@ def blocks(page: str) -> list[Block]:
 
 
 def _unwrap(found: list[Block]) -> None:
-    """Mark what stands in a wrapper as around the article, unless the wrapper
-    holds most of the unlinked words that may be the article's, as a form or a
-    layout with a sidebar around the whole page does."""
+    """Mark what stands in a wrapper as around the article, unless wrappers of
+    its kind hold most of the unlinked words that may be the article's, as a form
+    or a layout with a sidebar around the whole page does."""
     may = [b for b in found if not b.around]
     may = [b for b in may if b.in_article] or may
-    held: Counter[int] = Counter()
+    held: Counter[str] = Counter()
     for b in may:
         for w in b.wrappers:
             held[w] += b.words * (1 - b.links)

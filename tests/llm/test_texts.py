@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from newslens.llm import packing, shards
 from newslens.llm.byte_tokens import encode, encoding, round_trip, stretches
@@ -110,7 +113,7 @@ def test_repeats_are_cut_like_brute_force(spark, odd_texts, nothing):
 
 def test_word_tokens_equal_the_library(odd_texts, tokenizers_dir):
     own = WordTokenizer(os.path.join(tokenizers_dir, WORD_VOCABULARY))
-    for text in [t or "" for _, t in odd_texts] + ["IT'S 12.5% don't.", "<|endoftext|>a", "ΟΔΟΣ İ é a\x1cb", "½ Ⅷ _x_"]:
+    for text in [t or "" for _, t in odd_texts] + ["IT'S 12.5% don't.", "<|endoftext|>a", "ΟΔΟΣ İ é a\x1cb", "½ Ⅷ _x_", "a\x01b \x00\x7f", "!'s 'S ٣4५ ²"]:
         assert own.encode(text) == own._library(text)
 
 
@@ -131,6 +134,22 @@ def test_packing_holds_every_token_once(odd, nothing, tokenizers_dir):
     assert packing.packed_documents(nothing, vocabulary).count() == 0
 
 
+def test_pieces_equal_those_of_the_library(spark, odd, tokenizers_dir):
+    """Start, length and ids of every piece, control characters included."""
+    library = Tokenizer.from_file(os.path.join(tokenizers_dir, WORD_VOCABULARY))
+    library.encode_special_tokens = True
+    texts = {i: t for i, t in enumerate([*(r["text"] for r in odd.collect()), "a\x01b", "tab\x1cbed"])}
+    want = set()
+    for i, text in texts.items():
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, packing.END]
+        for piece, at in enumerate(range(0, len(ids), 4096)):
+            part = np.array(ids[at : at + 4096], "<u4")
+            want.add((i, piece, at, len(part), zlib.crc32(part.tobytes())))
+    docs = spark.createDataFrame(list(texts.items()), SCHEMA)
+    rows = packing.packed_documents(docs, os.path.join(tokenizers_dir, WORD_VOCABULARY)).collect()
+    assert {(r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows} == want
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(1).lognormal(6, 1, 3000).clip(1, 4096).astype(np.int64)
     sequences = packing.place(lengths, 4096)[0].max() + 1
@@ -225,3 +244,28 @@ def test_main_text_in_a_wrapper_or_after_an_open_head(page):
 def test_main_text_beside_links_without_article_markup():
     page = f"<body><div>{LINKS}</div><div><p>{LONG}</p><p>{LONG}</p></div><div>{LINKS}</div><div><p>{LONG}</p></div>{LINKS}</body>"
     assert main_text(page) == "\n".join([LONG] * 3)
+
+
+PARAGRAPH = "This is a paragraph of the article with quite a few words in it, so that nobody takes it for a menu."
+
+
+@pytest.mark.parametrize("page, kept", [
+    ("<article><header class='entry-header'><h1>The headline</h1></header><p>{p}</p></article>", ["The headline", PARAGRAPH]),
+    ("<article><div class='article-header'><h1>The headline</h1></div><p>{p}</p></article>", ["The headline", PARAGRAPH]),
+    ("<article><h2 id='social-impact'>Impact</h2><p>{p}</p><h2 id='footer-design'>Design</h2><p>{p}</p></article>",
+     ["Impact", PARAGRAPH, "Design", PARAGRAPH]),
+    ("<main>" + "<div class='search results'><article><p>{p}</p></article></div>" * 2 + "</main>", [PARAGRAPH] * 2),
+    ("<article><p title=it's>{p}</p><p>{p} <a title='it's here' href=x>More</a></p><p>{p}</p></article>",
+     [PARAGRAPH, PARAGRAPH + " More", PARAGRAPH]),
+    ("<article><p>{p}</p><div class='share'>Share this story</div></article><div class='site-footer'>Imprint of the site</div>", [PARAGRAPH]),
+])
+def test_articles_keep_their_parts(page, kept):
+    """Pages made up for the test, with the markup of common themes."""
+    assert main_text(page.format(p=PARAGRAPH) if "{p}" in page else page).split("\n") == kept
+
+
+def test_broken_pages_take_time_in_proportion():
+    page = "<div class='sidebar x'>" * 50_000 + f"<article><p>{PARAGRAPH}</p>" + "</span>" * 50_000
+    began = time.process_time()
+    assert PARAGRAPH in main_text(page)
+    assert time.process_time() - began < 2
