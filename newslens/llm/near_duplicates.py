@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.hashing import U64, mix, shingles
+from newslens.llm.tables import written
 from newslens.sources.work import checkpointed
 
 #: Two texts at the least similarity share no band once in about 300,000 times.
@@ -33,8 +34,6 @@ BANDS = 42
 ROWS = 6
 SIMILARITY = 0.8
 
-#: Shingles of all compared texts that may be sent to every executor.
-BROADCAST_ELEMENTS = 4_000_000
 #: Members of a bucket that are compared pair by pair.
 FEW = 4
 #: Texts, and shingles of texts, in about half of what is compared at a time.
@@ -264,19 +263,16 @@ def text_classes(docs: DataFrame, *, similarity: float = SIMILARITY) -> DataFram
     nothing: its class is its own id and its digest is null. Texts of one to
     four words are one shingle, so they match only texts of the same words."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5("text")).alias("digest"), "text")
-    signed = checkpointed(docs.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>"))
+    signed = written(docs.mapInArrow(_sign, "doc_id long, digest binary, bands array<long>"), "signatures")
     texts = signed.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
     members = texts.select("digest", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    open_ = checkpointed(members.join(shared, "bucket"))
+    open_ = written(members.join(shared, "bucket"), "buckets")
     wanted = open_.select("digest").distinct()
-    elements = checkpointed(
+    elements = written(
         docs.select("digest", "text").join(wanted.hint("shuffle_hash"), "digest", "left_semi")
-        .mapInArrow(_elements, "digest binary, elements array<int>").dropDuplicates(["digest"]))
-    total = elements.agg(F.sum(F.size("elements"))).first()[0] or 0
-    if total <= BROADCAST_ELEMENTS:
-        elements = F.broadcast(elements)
+        .mapInArrow(_elements, "digest binary, elements array<int>").dropDuplicates(["digest"]), "shingles")
     roots = components(_links(open_, elements, similarity))
     least = texts.select("digest", "least")
     ids = roots.join(least, F.col("node") == F.col("digest")).groupBy("root").agg(F.min("least").alias("linked"))

@@ -279,7 +279,8 @@ def learn(docs: DataFrame, *, order: int = 2) -> NgramModel:
 
     grams = docs.select("text").mapInArrow(count, PACKED)
     for _ in range(order):
-        grams = grams.groupBy("level", "part").applyInArrow(_merger(folder, order, bits), PACKED)
+        # As many tasks as there are ranges, so that none gathers more as the corpus grows.
+        grams = grams.repartition(1 << bits, "level", "part").groupBy("level", "part").applyInArrow(_merger(folder, order, bits), PACKED)
     sums = {level: [0] * 8 for level in range(1, order + 1)}
     found = grams.select("level", F.posexplode("summary")).groupBy("level", "pos").agg(F.sum("col").alias("n"))
     for row in found.collect():
