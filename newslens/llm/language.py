@@ -69,6 +69,11 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float
 
+    @property
+    def learned(self) -> bool:
+        """Whether there was any language to learn."""
+        return bool(self.languages)
+
 
 def _tfidf(index: np.ndarray, count: np.ndarray, idf: np.ndarray) -> np.ndarray:
     v = (1 + np.log(count)) * idf[index]

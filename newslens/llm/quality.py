@@ -38,6 +38,11 @@ class QualityModel:
     #: Intercept, and weights of the two measures.
     curve: tuple[float, float, float]
 
+    @property
+    def learned(self) -> bool:
+        """Whether there were both good and bad texts to learn from."""
+        return bool(self.good and self.bad)
+
 
 def _pieces(text: str | None) -> list[bytes]:
     data = (text or "").encode("utf-8", "surrogatepass")
