@@ -24,15 +24,21 @@ SURE = 0.3
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Without labels to
+    learn from, all stay."""
     model = fit_quality(docs, read(spark, folder, "labels"))
+    if not model.learned:
+        return docs
     return docs.where(quality_score("text", model) >= GOOD)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no recognisable language. The others get the predicted
-    language where they had none."""
-    kept = docs.withColumn("_found", language_of("text", fit_languages(docs)))
+    language where they had none. If no document has a language, all stay."""
+    model = fit_languages(docs)
+    if not model.learned:
+        return docs
+    kept = docs.withColumn("_found", language_of("text", model))
     kept = kept.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= SURE))
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
 
