@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.text import page_key
 from newslens.operators import labels as L
+from newslens.operators.asof import version_at
 from newslens.operators.mentions import annotated_articles
 from newslens.operators.prepare import dedupe_by_key
 from newslens.operators.sentiment import class_probabilities, polarity_score
@@ -55,6 +57,23 @@ def evaluate_tone_vs_labels(spark: SparkSession, root: str) -> DataFrame:
     return L.evaluate_against_gold(pred, gold)
 
 
+def headline_as_labelled(given: DataFrame, articles: DataFrame) -> DataFrame:
+    """For every label (``label_id, article_id, labelled_at``) the headline that
+    the page showed at that time, and whether it is the labelled article's.
+
+    A page is crawled again under new article ids. The version shown is its
+    latest crawl at or before the label, ties to the larger id; it is null if
+    there is none or the labelled article is unknown."""
+    crawls = dedupe_by_key(articles.select("article_id", "url", "title", "crawled_at")).withColumn("thing", page_key("url"))
+    labelled = given.select("label_id", "article_id", F.col("labelled_at").alias("at")).join(
+        crawls.select("article_id", "thing", F.col("title").alias("labelled_title")), "article_id", "left")
+    versions = crawls.select("thing", F.col("crawled_at").alias("at"), F.struct("article_id", "title").alias("version"))
+    shown = version_at(labelled, versions)
+    same = F.when(F.col("version").isNotNull(), F.col("version.title").eqNullSafe(F.col("labelled_title")))
+    return shown.select("label_id", "article_id", F.col("version.article_id").alias("shown_article_id"),
+                        F.col("version.title").alias("shown_title"), same.alias("same_title"))
+
+
 def train_tone_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train a tone classifier on the majority labels of English headlines and
     score every English headline with it.

@@ -7,9 +7,10 @@ stopped query resumes where it left off:
 * row-local jobs (analysis, de-duplication) append to a Parquet file sink,
   whose commit log makes every input record count exactly once;
 * counting jobs de-duplicate records on ``article_id`` in checkpointed state
-  and merge each micro-batch's counts into a snapshot table written under the
-  batch id, so a replayed batch rewrites the same snapshot instead of counting
-  twice, and late records update the periods they belong to.
+  and write each micro-batch's counts into a folder named by the batch id. A
+  replayed batch replaces its own folder instead of counting twice, earlier
+  counts are never written again, and readers add up all batches, so late
+  records update the periods they belong to.
 
 Jobs that count per micro-batch accept a gazetteer of any size. The two that
 append straight from the stream match their models in-row, and reject a
@@ -23,12 +24,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.operators.bursts import burst_cells, bursts
 from newslens.operators.mentions import mention_rows
 from newslens.operators.models import Gazetteer, InlineNames, InlineWords, Lexicon
 from newslens.operators.reports import hour_utc
 from newslens.plans.results import analyse_pairs
 from newslens.sources import fs
 
+#: Two hours without a mention end a burst.
+PAUSE_SECONDS = 7200
+
 
 def article_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Crawl records under ``source`` as a stream (schema taken once from the
@@ -80,35 +85,14 @@ def stream_dedupe_articles(spark: SparkSession, source: str, out: str, checkpoin
     return _run(w, available_now)
 
 
-def latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, str] | None:
-    """The newest complete snapshot ``table/b<id>`` (with id < ``before``)."""
-    if not fs.exists(spark, table):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for st in fsys.listStatus(p):
-        name = st.getPath().getName()
-        if not name.startswith("b") or not name[1:].isdigit():
-            continue
-        b = int(name[1:])
-        if before is not None and b >= before:
-            continue
-        if fsys.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")) and (best is None or b > best[0]):
-            best = (b, st.getPath().toString())
-    return best
-
-
-def merge_counts(spark: SparkSession, table: str, batch_id: int, delta: DataFrame, keys: list[str],
-                 value: str = "mentions") -> None:
-    """Add ``delta`` counts into the snapshot table as snapshot ``b<batch_id>``."""
-    prev = latest_snapshot(spark, table, before=batch_id)
-    merged = delta
-    if prev is not None:
-        merged = spark.read.parquet(prev[1]).unionByName(delta)
-    merged = merged.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-    merged.write.mode("overwrite").parquet(f"{table}/b{batch_id:09d}")
+def write_step(df: DataFrame, table: str, step: int) -> None:
+    """Write what one step adds to ``table``; a repeated step replaces itself."""
+    df.write.mode("overwrite").parquet(f"{table}/step={step}")
+
+
+def read_counts(spark: SparkSession, table: str, keys: tuple[str, ...]) -> DataFrame:
+    """``mentions`` per ``keys`` over all batches written to ``table``."""
+    return spark.read.parquet(table).groupBy(*keys).agg(F.sum("mentions").alias("mentions"))
 
 
 def _deduped_mentions(spark, source, gazetteer, files_per_batch, columns):
@@ -120,7 +104,7 @@ def stream_hourly_entity_mentions(spark: SparkSession, source: str, table: str,
                                   gazetteer: Gazetteer, *, files_per_batch: int | None = None,
                                   available_now: bool = True):
     """Hourly mention counts per entity, updated as records (late ones too)
-    arrive; the newest snapshot under ``table`` is the current result."""
+    arrive; :func:`read_hourly_mentions` gives the current result."""
     from newslens.operators.mentions import annotated_articles
 
     distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("crawled_at",))
@@ -132,25 +116,55 @@ def stream_hourly_entity_mentions(spark: SparkSession, source: str, table: str,
         delta = m.groupBy(hour_utc("crawled_at").alias("hour"), "name", "type").agg(
             F.count(F.lit(1)).alias("mentions")
         )
-        merge_counts(spark, table, batch_id, delta, ["hour", "name", "type"])
+        write_step(delta, table, batch_id)
         batch.unpersist()
 
     w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
 
 
+def read_hourly_mentions(spark: SparkSession, table: str) -> DataFrame:
+    return read_counts(spark, table, ("hour", "name", "type"))
+
+
+def stream_entity_bursts(spark: SparkSession, source: str, table: str, checkpoint: str, gazetteer: Gazetteer,
+                         lexicon: Lexicon, *, pause_seconds: int = PAUSE_SECONDS, files_per_batch: int | None = None,
+                         available_now: bool = True):
+    """Follow bursts of news about each entity (see :mod:`newslens.operators.bursts`).
+    No record is too late: one that closes a gap joins two bursts into one.
+    :func:`read_bursts` gives the current bursts."""
+    from newslens.operators.mentions import annotated_articles
+
+    distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("crawled_at",))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        ann = annotated_articles(batch, gazetteer, lexicon, columns=("crawled_at",), dedupe=False)
+        write_step(burst_cells(ann, pause_seconds), table, batch_id)
+        batch.unpersist()
+
+    w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _run(w, available_now)
+
+
+def read_bursts(spark: SparkSession, table: str, *, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+    """The bursts over everything that arrived so far. ``pause_seconds`` is the
+    one the stream was started with."""
+    return bursts(spark.read.parquet(table), pause_seconds)
+
+
 def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, checkpoint: str,
                                gazetteer: Gazetteer, *, first_day, lateness_days: int = 5,
                                history: int = 7, min_mentions: int = 10, ratio: float = 3.0,
                                files_per_batch: int | None = None, available_now: bool = True):
     """Spike alerts emitted once per (day, entity) when the day is complete:
-    daily English mention counts are merged per batch; a day counts as
-    complete once records ``lateness_days`` newer have been seen, and
-    :func:`finish_spike_alerts` completes the rest when the input ends."""
+    a day counts as complete once records ``lateness_days`` newer have been
+    seen, and :func:`finish_spike_alerts` completes the rest when the input
+    ends. Records that come later still can raise new alerts for their day; an
+    alert that was emitted is neither repeated nor withdrawn."""
     from newslens.operators.mentions import annotated_articles
 
     distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("date_crawled", "language"))
-    first = first_day if isinstance(first_day, dt.date) else dt.date.fromisoformat(str(first_day))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -158,54 +172,59 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
         ann = annotated_articles(en, gazetteer, None, columns=("date_crawled",), dedupe=False)
         m = mention_rows(ann, ("date_crawled",))
         delta = m.groupBy("date_crawled", "name", "type").agg(F.count(F.lit(1)).alias("mentions"))
-        counts = f"{state}/counts"
-        merge_counts(spark, counts, batch_id, delta, ["date_crawled", "name", "type"])
-        seen = batch.agg(F.max("date_crawled")).first()[0]
+        write_step(delta, f"{state}/counts", batch_id)
         batch.unpersist()
-        _emit_alerts(spark, state, batch_id, seen - dt.timedelta(days=lateness_days) if seen else None,
-                     first, history, min_mentions, ratio)
+        _emit_alerts(spark, state, batch_id, first_day, lateness_days, history, min_mentions, ratio)
 
     w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
 
 
-def _emit_alerts(spark, state, batch_id, complete_through, first, history, min_mentions, ratio,
-                 final: bool = False) -> None:
+def _emit_alerts(spark, state, batch_id, first_day, lateness_days, history, min_mentions, ratio, final: bool = False) -> None:
+    """Write the alerts that are new after a batch, or at the end of the input.
+
+    Alerts of batch ``n`` are step ``2n``, those of an end of the input after it
+    step ``2n + 1``, so a stream that goes on after an end knows its alerts."""
     from newslens.operators.reports import spike_alerts_from_daily
 
-    progress = f"{state}/progress"
-    prev = latest_snapshot(spark, progress, before=batch_id)
-    done = spark.read.parquet(prev[1]).first()["through"] if prev else None
-    counts = latest_snapshot(spark, f"{state}/counts", before=batch_id + 1)
-    if counts is None:
+    first = first_day if isinstance(first_day, dt.date) else dt.date.fromisoformat(str(first_day))
+    counts = spark.read.parquet(f"{state}/counts")
+    new = F.col("step") == batch_id
+    days = counts.agg(F.max("date_crawled").alias("last"), F.max(F.when(~new, F.col("date_crawled"))).alias("known"),
+                      F.min(F.when(new, F.col("date_crawled"))).alias("touched")).first()
+    if days["last"] is None:
         return
-    daily = spark.read.parquet(counts[1])
-    if final:
-        complete_through = daily.agg(F.max("date_crawled")).first()[0]
-    if complete_through is None or (done is not None and complete_through <= done):
+    late = dt.timedelta(days=lateness_days)
+    through = days["last"] if final else days["last"] - late
+    # Days that the batch touched or completed; earlier ones can't have changed.
+    changed = [d for d in (days["touched"], days["known"] and days["known"] - late) if d]
+    since = first if final else max(first, min(changed))
+    if since > through:
         return
-    lo = max(first, done + dt.timedelta(days=1)) if done else first
-    if lo <= complete_through:
-        alerts = spike_alerts_from_daily(daily, lo, complete_through, history=history,
-                                         min_mentions=min_mentions, ratio=ratio)
-        alerts.write.mode("overwrite").parquet(f"{state}/alerts/b{batch_id:09d}")
-    spark.createDataFrame([(complete_through,)], "through date").write.mode("overwrite").parquet(
-        f"{progress}/b{batch_id:09d}"
-    )
+    near = counts.where(F.col("date_crawled") >= F.lit(since - dt.timedelta(days=history)))
+    daily = near.groupBy("date_crawled", "name", "type").agg(F.sum("mentions").alias("mentions"))
+    alerts = spike_alerts_from_daily(daily, since, through, history=history, min_mentions=min_mentions, ratio=ratio)
+    step = 2 * batch_id + int(final)
+    if fs.exists(spark, f"{state}/alerts"):
+        emitted = read_alerts(spark, state).where(F.col("step") != step)
+        alerts = alerts.join(emitted, ["date_crawled", "name", "type"], "left_anti")
+    write_step(alerts, f"{state}/alerts", step)
 
 
 def finish_spike_alerts(spark: SparkSession, state: str, *, first_day, history: int = 7,
                         min_mentions: int = 10, ratio: float = 3.0) -> None:
     """At the end of the input, emit alerts for every day not yet completed."""
-    first = first_day if isinstance(first_day, dt.date) else dt.date.fromisoformat(str(first_day))
-    last = latest_snapshot(spark, f"{state}/counts")
-    if last is None:
+    if not fs.exists(spark, f"{state}/counts"):
         return
-    _emit_alerts(spark, state, last[0] + 1, None, first, history, min_mentions, ratio, final=True)
+    last = spark.read.parquet(f"{state}/counts").agg(F.max("step")).first()[0]
+    if last is not None:
+        _emit_alerts(spark, state, last, first_day, 0, history, min_mentions, ratio, final=True)
 
 
 def read_alerts(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/alerts/*")
+    """All alerts emitted so far, with the ``step`` that emitted them."""
+    schema = "date_crawled date, name string, type string, mentions long, baseline double, step int"
+    return spark.read.schema(schema).parquet(f"{state}/alerts")
 
 
 def stream_windowed_tone(spark: SparkSession, source: str, out: str, checkpoint: str,
