@@ -160,8 +160,8 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
     """Spike alerts emitted once per (day, entity) when the day is complete:
     a day counts as complete once records ``lateness_days`` newer have been
     seen, and :func:`finish_spike_alerts` completes the rest when the input
-    ends. Records that come later still can raise new alerts for their day; an
-    alert that was emitted is neither repeated nor withdrawn."""
+    ends. Records that come later still can raise an alert for their day, and
+    withdraw one that they prove wrong; :func:`alert_log` has both."""
     from newslens.operators.mentions import annotated_articles
 
     distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("date_crawled", "language"))
@@ -181,7 +181,7 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
 
 
 def _emit_alerts(spark, state, batch_id, first_day, lateness_days, history, min_mentions, ratio, final: bool = False) -> None:
-    """Write the alerts that are new after a batch, or at the end of the input.
+    """Write how the alerts change after a batch, or at the end of the input.
 
     Alerts of batch ``n`` are step ``2n``, those of an end of the input after it
     step ``2n + 1``, so a stream that goes on after an end knows its alerts."""
@@ -205,10 +205,9 @@ def _emit_alerts(spark, state, batch_id, first_day, lateness_days, history, min_
     daily = near.groupBy("date_crawled", "name", "type").agg(F.sum("mentions").alias("mentions"))
     alerts = spike_alerts_from_daily(daily, since, through, history=history, min_mentions=min_mentions, ratio=ratio)
     step = 2 * batch_id + int(final)
-    if fs.exists(spark, f"{state}/alerts"):
-        emitted = read_alerts(spark, state).where(F.col("step") != step)
-        alerts = alerts.join(emitted, ["date_crawled", "name", "type"], "left_anti")
-    write_step(alerts, f"{state}/alerts", step)
+    logged = alert_log(spark, state).where(F.col("date_crawled").between(F.lit(since), F.lit(through)) & (F.col("step") != step))
+    both = alerts.withColumn("change", F.lit(1)).unionByName(logged.withColumn("change", -F.col("change")).drop("step"))
+    write_step(_net(both).where("change != 0"), f"{state}/alerts", step)
 
 
 def finish_spike_alerts(spark: SparkSession, state: str, *, first_day, history: int = 7,
@@ -221,12 +220,26 @@ def finish_spike_alerts(spark: SparkSession, state: str, *, first_day, history:
         _emit_alerts(spark, state, last, first_day, 0, history, min_mentions, ratio, final=True)
 
 
-def read_alerts(spark: SparkSession, state: str) -> DataFrame:
-    """All alerts emitted so far, with the ``step`` that emitted them."""
-    schema = "date_crawled date, name string, type string, mentions long, baseline double, step int"
+ALERT = ("date_crawled", "name", "type", "mentions", "baseline")
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*ALERT).agg(F.sum("change").cast("int").alias("change"))
+
+
+def alert_log(spark: SparkSession, state: str) -> DataFrame:
+    """What each step emitted (``change`` 1) or withdrew (-1)."""
+    schema = "date_crawled date, name string, type string, mentions long, baseline double, change int, step int"
+    if not fs.exists(spark, f"{state}/alerts"):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{state}/alerts")
 
 
+def read_alerts(spark: SparkSession, state: str) -> DataFrame:
+    """The alerts that stand after everything that arrived so far."""
+    return _net(alert_log(spark, state)).where("change > 0").drop("change")
+
+
 def stream_windowed_tone(spark: SparkSession, source: str, out: str, checkpoint: str,
                          gazetteer: Gazetteer, lexicon: Lexicon, *, watermark: str = "7 days",
                          window: str = "1 hour", files_per_batch: int | None = None,

@@ -135,8 +135,8 @@ def test_a_pause_of_exactly_two_hours_ends_a_burst(spark):
 
 
 def test_alerts_come_once_even_for_late_days_and_after_an_end(spark, sf_small, scratch):
-    """Made-up headlines: an entity is quiet, then in the news on two days, the
-    first of which is known only after the input ended once."""
+    """Made-up headlines: an entity is quiet, then in the news on three days, two
+    of which become known only after the input ended once."""
     name = T.table(spark, sf_small, "entity_names").orderBy("name").first().name
     g, day = T.gazetteer(spark, sf_small), dt.date(2026, 3, 1)
 
@@ -150,12 +150,15 @@ def test_alerts_come_once_even_for_late_days_and_after_an_end(spark, sf_small, s
     S.finish_spike_alerts(spark, scratch + "/state", first_day=day)
     assert S.read_alerts(spark, scratch + "/state").count() == 1
     put(range(200, 211), 9)
-    put([300], 27)
+    put(range(300, 330), 19)  # day 20 is no longer above its usual level
+    put([400], 27)
     S.finish_spike_alerts(spark, scratch + "/state", first_day=day)
     S.finish_spike_alerts(spark, scratch + "/state", first_day=day)
-    alerts = S.read_alerts(spark, scratch + "/state").drop("step")
+    alerts = S.read_alerts(spark, scratch + "/state")
     mentions = spark.read.parquet(scratch + "/inbox").select("date_crawled", F.lit(name).alias("name"), F.lit("x").alias("type"))
     want = entity_spike_alerts(mentions, day, day + dt.timedelta(days=30))
     key = ("date_crawled", "mentions", "baseline")
     assert sorted(map(tuple, alerts.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
     assert alerts.count() == 2
+    log = S.alert_log(spark, scratch + "/state").groupBy("date_crawled").agg(F.count_if(F.col("change") > 0), F.count_if(F.col("change") < 0))
+    assert sorted(map(tuple, log.collect())) == [(day + dt.timedelta(days=d), 1, int(d == 20)) for d in (9, 19, 20)]
