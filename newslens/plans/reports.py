@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newslens.functions.text import explode_positions
 from newslens.operators import reports as R
 from newslens.operators import sites as S
+from newslens.operators import wording
 from newslens.operators.annotate import annotate
 from newslens.operators.entities import mentions
 from newslens.operators.mentions import annotated_articles, mention_rows
@@ -153,6 +154,21 @@ def entity_daily_briefing(spark: SparkSession, root: str, k: int = 3) -> DataFra
     return R.daily_briefing(m, k)
 
 
+def entity_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each entity's English headlines."""
+    a = _english(T.articles(spark, root))
+    return wording.keywords(annotated_articles(a, T.gazetteer(spark, root), keep_tokens=True), k=k)
+
+
+def entity_tone_drivers(spark: SparkSession, root: str, before=("2026-03-01", "2026-03-15"),
+                        after=("2026-03-16", "2026-03-30")) -> DataFrame:
+    """Which tone words changed each entity's tone in English headlines from
+    one period to the next, and by how much."""
+    a = _english(T.articles(spark, root))
+    ann = annotated_articles(a, T.gazetteer(spark, root), columns=("date_crawled",), keep_tokens=True)
+    return wording.tone_drivers(ann, T.table(spark, root, "tone_words"), before, after)
+
+
 def site_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Labelled articles with mentions, enriched with site registry details."""
     ann = _mentions(spark, root, ("source_domain",))
