@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.functions.text import explode_positions
+from newslens.functions.text import explode_positions, let
 
 KEYS = ("name", "type", "cell")
 
@@ -20,9 +20,9 @@ def burst_cells(annotated: DataFrame, pause_seconds: int) -> DataFrame:
     """Mentions per entity and cell of ``crawled_at``, from annotated articles
     (once each, with ``score``)."""
     names = F.transform("mentions", lambda m: F.struct(m["name"].alias("name"), m["type"].alias("type")))
-    counted = F.transform(F.array_distinct("_names"), lambda e: F.struct(
-        e["name"].alias("name"), e["type"].alias("type"), F.size(F.filter("_names", lambda n: n == e)).alias("n")))
-    rows = explode_positions(annotated.withColumn("_names", names), counted, "crawled_at", "score", value="e")
+    counted = let(names, lambda all_names: F.transform(F.array_distinct(all_names), lambda e: F.struct(
+        e["name"].alias("name"), e["type"].alias("type"), F.size(F.filter(all_names, lambda n: n == e)).alias("n"))))
+    rows = explode_positions(annotated, counted, "crawled_at", "score", value="e")
     return rows.groupBy("e.name", "e.type", F.floor(F.unix_micros("crawled_at") / (pause_seconds * 1_000_000)).alias("cell")).agg(
         F.min("crawled_at").alias("first"), F.max("crawled_at").alias("last"), F.sum("e.n").alias("mentions"),
         F.count(F.lit(1)).alias("articles"), F.sum(F.col("score") * F.col("e.n")).alias("score_sum"))

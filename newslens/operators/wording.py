@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslens.functions.text import let
 from newslens.operators.lookup import bounded_broadcast
 from newslens.sources.work import checkpointed
 
@@ -26,9 +27,12 @@ def keywords(annotated: DataFrame, *, k: int = 10, min_headlines: int = 3) -> Da
     are compared in lower case, hold a letter and stand outside the mentions. A
     word counts if it is in at least ``min_headlines`` of the entity's headlines
     and in more of them than expected."""
-    outside = F.filter("_words", lambda w, i: w.rlike(r"\p{L}") & ~F.exists("mentions", lambda m: i.between(m["first"], m["last"])))
-    headlines = annotated.where(F.size("mentions") > 0).select(
-        _entities().alias("_entities"), F.array_distinct(F.transform(outside, F.lower)).alias("_words"))
+    def outside(h):  # bound once: names aren't looked up again for every word
+        kept = F.filter(h["words"], lambda w, i: w.rlike(r"\p{L}") & ~F.exists(h["mentions"], lambda m: i.between(m["first"], m["last"])))
+        return F.array_distinct(F.transform(kept, F.lower))
+
+    bound = F.struct(F.col("mentions"), F.col("_words").alias("words"))
+    headlines = annotated.where(F.size("mentions") > 0).select(_entities().alias("_entities"), let(bound, outside).alias("_words"))
     anyone = F.array(F.lit(None).cast("struct<name: string, type: string>"))
     rows = headlines.select(F.explode(F.concat("_entities", anyone)).alias("e"), F.concat("_words", F.array(F.lit(None).cast("string"))).alias("_words"))
     counts = checkpointed(rows.select("e.name", "e.type", F.explode("_words").alias("word")).groupBy("name", "type", "word").agg(
