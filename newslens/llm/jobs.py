@@ -87,8 +87,8 @@ def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 nearest neighbours of every 20th embedding."""
-    return nearest(read(spark, folder, "embeddings"))
+    """The 20 nearest neighbours of every 20th embedding, as the curves find them."""
+    return nearest(read(spark, folder, "embeddings"), complete=False)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

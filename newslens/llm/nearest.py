@@ -3,13 +3,15 @@
 Each curve orders the vectors by the Hilbert index of a random projection to a
 few dimensions, shifted by a random offset, so that neighbours which one curve
 separates can meet on another. The orderings are range-partitioned and cut into
-windows. A query is compared exactly with its own window and the two beside it
-on every curve, and the results are merged.
+windows. On every curve a query is compared exactly with its own window and some
+on either side, and the results are merged.
 
-In high dimensions, neighbours that are hardly nearer than the rest lie far
-apart on any curve. The search is therefore completed: the windows of the first
-curve are kept as blocks with a centre and a radius, and a query also visits
-each block that could hold something better than the worst of its results.
+How many windows that takes depends on the vectors: vectors in clusters need few,
+vectors without any structure need most. So it is measured. The true neighbours
+of a small sample of queries are found by comparison with all rows, and the
+windows reach as far as it takes to meet ``RECALL`` of them.
+
+Equal vectors are searched for once, and the results are dealt to all copies.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.tables import written
 from newslens.llm.vectors import best, block_pairs, matrix, ranked, usable
 from newslens.operators.align import ordered_index
 
-CURVES = 4
+CURVES = 8
 DIMENSIONS, BITS = 6, 10
-WINDOW = 2048
+WINDOW = 1024
+#: Share of the neighbours of ``SAMPLE`` queries that the windows must hold.
+RECALL, SAMPLE = 0.95, 256
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -72,53 +76,74 @@ def _compare(q: pd.DataFrame, r: pd.DataFrame, k: int, least: np.ndarray | None
     scores = matrix(q["vector"]) @ matrix(r["vector"]).T
     out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
     for j, s in enumerate(scores):
-        some = np.flatnonzero((ids != asked[j]) & (s >= (-np.inf if least is None else least[j])))
+        some = np.arange(len(s)) if least is None else np.flatnonzero(s >= least[j])
         won = some[best(s[some], ids[some], k)]
         if len(won):
             out.append(pd.DataFrame({"query_id": asked[j], "vec_id": ids[won], "score": s[won]}))
     return pd.concat(out)
 
 
-def _near_windows(ordered: DataFrame, every: int, k: int) -> DataFrame:
-    """Each query's best results in its own windows and those beside them."""
-    queries = ordered.where(F.col("vec_id") % every == 0)
-    visits = queries.withColumn("block", F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)])))
-    keys = ["curve", "block"]
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``windows``, their window on each of the curves."""
 
-    def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        return _compare(q, r, k) if len(q) and len(r) else pd.DataFrame(columns=["query_id", "vec_id", "score"])
+    def keys(batches):
+        for b in batches:
+            if len(b):
+                m = matrix(b["vector"])
+                for curve in range(CURVES):
+                    yield pd.DataFrame({"vec_id": b["vec_id"], "curve": curve, "key": curve_keys(m, curve)})
 
-    found = visits.groupBy(keys).cogroup(ordered.groupBy(keys)).applyInPandas(search, FOUND)
-    return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+    places = ordered_index(rows.select("vec_id", "vector").mapInPandas(keys, "vec_id long, curve int, key long"),
+                           ["key", "vec_id"], ["curve"], name="place")
+    window = F.struct("curve", F.floor((F.col("place") - 1) / WINDOW).alias("window"))
+    windows = places.groupBy("vec_id").agg(F.sort_array(F.collect_list(window))["window"].alias("windows"))
+    return rows.join(windows, "vec_id")
 
 
-def nearest(vectors: DataFrame, *, vector: str = "embedding", k: int = 20, every: int = 20, complete: bool = True) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for every row of ``vectors`` (``vec_id``
-    and the ``vector`` column) whose id is divisible by ``every``, the ``k`` other
-    rows with the largest inner product, nearest first, ties to the smaller id.
+def _reach(placed: DataFrame, k: int) -> int:
+    """How many windows apart a query and its neighbour may stand on the curve
+    that brings them closest, so that ``RECALL`` of the neighbours are met."""
+    sample = placed.where("asked").select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    if sample.empty:
+        return 0
 
-    With ``complete`` the results are exact. Without it they are what the curves
-    find alone, which suits vectors in clusters. Zero vectors and rows without a
-    usable vector take no part (see ``vectors.usable``)."""
-    rows = usable(vectors, vector).where(F.exists("vector", lambda x: x != 0))
-
-    def keys(batches):
+    def search(batches):
         for b in batches:
             if len(b):
-                m = matrix(b["vector"])
-                for curve in range(CURVES):
-                    yield b.assign(curve=curve, key=curve_keys(m, curve))
-
-    ordered = ordered_index(rows.mapInPandas(keys, "vec_id long, vector array<double>, curve int, key long"),
-                            ["key", "vec_id"], ["curve"], name="place")
-    ordered = written(ordered.select("curve", "vec_id", "vector", F.floor((F.col("place") - 1) / WINDOW).alias("block")), "curves")
-    found = _near_windows(ordered, every, k)
-    if not complete:
-        return found
+                yield _compare(sample, b, k)
+
+    true = ranked(placed.select("vec_id", "vector").mapInPandas(search, FOUND), k).select("query_id", "vec_id")
+    places = placed.select("vec_id", "windows")
+    # At most SAMPLE * k pairs, so they are sent to the rows.
+    pairs = places.join(F.broadcast(true), "vec_id").withColumnRenamed("windows", "found").drop("vec_id")
+    pairs = places.withColumnRenamed("vec_id", "query_id").join(F.broadcast(pairs), "query_id")
+    apart = F.array_min(F.zip_with("windows", "found", lambda a, b: F.abs(a - b)))
+    return pairs.select(apart.alias("apart")).agg(F.expr(f"percentile_disc({RECALL}) within group (order by apart)")).first()[0]
+
+
+def _near_windows(placed: DataFrame, k: int) -> DataFrame:
+    """Each query's best results in the windows within reach."""
+    reach = int(_reach(placed, k))
+    ordered = placed.select("vec_id", "vector", "asked", F.posexplode("windows").alias("curve", "window"))
+    around = F.explode(F.sequence(F.col("window") - reach, F.col("window") + reach))
+    visits = ordered.where("asked").withColumn("window", around)
+    keys = ["curve", "window"]
+
+    def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        return _compare(q, r, k) if len(q) and len(r) else pd.DataFrame(columns=["query_id", "vec_id", "score"])
+
+    found = visits.drop("asked").groupBy(keys).cogroup(ordered.drop("asked").groupBy(keys)).applyInPandas(search, FOUND)
+    return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+
+
+def _completed(found: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """``found`` made exact: a query also visits each window of the first curve
+    that could hold something better than the worst of its results."""
     found = written(found, "near")
     worst = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
-    first = ordered.where("curve = 0").drop("curve")
-    queries = first.where(F.col("vec_id") % every == 0).drop("block").join(worst, "vec_id", "left")
+    first = placed.select("vec_id", "vector", "asked", F.col("windows")[0].alias("block"))
+    queries = first.where("asked").select("vec_id", "vector").join(worst, "vec_id", "left")
+    first = first.drop("asked")
 
     def search(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         x, m = matrix(q["vector"]), matrix(r["vector"])
@@ -133,3 +158,33 @@ def nearest(vectors: DataFrame, *, vector: str = "embedding", k: int = 20, every
     more = block_pairs(queries, first, search, FOUND, queries.count(), blocks)
     both = found.select("query_id", "vec_id", "score").union(more)
     return ranked(both.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+
+
+def nearest(vectors: DataFrame, *, vector: str = "embedding", k: int = 20, every: int = 20, complete: bool = True) -> DataFrame:
+    """``query_id, rank, vec_id, score``: for every row of ``vectors`` (``vec_id``
+    and the ``vector`` column) whose id is divisible by ``every``, the ``k`` other
+    rows with the largest inner product, nearest first, ties to the smaller id.
+
+    With ``complete`` the results are exact. Without it they are what the curves
+    find alone, about ``RECALL`` of the neighbours. Zero vectors and rows without
+    a usable vector take no part (see ``vectors.usable``)."""
+    rows = usable(vectors, vector).where(F.exists("vector", lambda x: x != 0))
+    # Two hashes of different seeds stand for the vector: 128 bits.
+    equal = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), F.col("vector")).alias("b"))
+    rows = written(rows.select("vec_id", "vector", equal.alias("equal"), (F.col("vec_id") % every == 0).alias("asked")), "vectors")
+    classes = rows.groupBy("equal").agg(
+        F.min_by("vector", "vec_id").alias("vector"), F.min("vec_id").alias("vec_id"), F.max("asked").alias("asked"))
+    classes = written(classes, "distinct")
+    placed = written(_with_windows(classes.drop("equal")), "placed")
+
+    # One more than k, as a query finds itself too. No result needs more copies than that.
+    found = _near_windows(placed, k + 1)
+    if complete:
+        found = _completed(found, placed, k + 1)
+    first = classes.select("equal", F.col("vec_id").alias("class_id"))
+    copy = F.row_number().over(Window.partitionBy("equal").orderBy("vec_id"))
+    copies = rows.select("equal", "vec_id", copy.alias("copy")).where(F.col("copy") <= k + 1).join(first, "equal").select("class_id", "vec_id")
+    found = found.select("query_id", F.col("vec_id").alias("class_id"), "score").join(copies, "class_id")
+    found = ranked(found, k + 1).select(F.col("query_id").alias("class_id"), "vec_id", "score")
+    queries = rows.where("asked").select("equal", F.col("vec_id").alias("query_id")).join(first, "equal").drop("equal")
+    return ranked(queries.join(found, "class_id").where("query_id <> vec_id"), k)

@@ -25,22 +25,23 @@ from newslens.llm.tables import written
 from newslens.llm.vectors import ROWS, best, block_pairs, matrix, ranked, usable
 
 #: Parts of the lists that have been read when bounds are computed.
-DEPTHS = (0.25, 0.5, 1.0)
+DEPTHS = (0.5, 0.7, 0.8, 0.9, 1.0)
 
 
 def aggregate_lists(queries: np.ndarray, rows: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that can be among a query's ``k`` best, and the scores of all
-    queries for them. ``own`` marks (query, row) pairs that don't count."""
+    """Rows that can be among any query's ``k`` best, and the scores of all
+    queries for them: minus infinity where the bounds have excluded the row.
+    ``own`` marks (query, row) pairs that don't count."""
     n = len(rows)
     ordered = np.sort(rows, axis=0)
     place = np.empty(rows.shape, np.int32)
     np.put_along_axis(place, np.argsort(rows, axis=0, kind="stable"), np.arange(n, dtype=np.int32)[:, None], axis=0)
     rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
-    live = np.arange(n)
+    live, out = np.arange(n), own
 
     def totals(from_top, from_bottom):
         sums = rising @ from_top.T + falling @ from_bottom.T
-        sums[own[:, live]] = -np.inf
+        sums[out] = -np.inf
         return sums
 
     for depth in DEPTHS:
@@ -53,12 +54,12 @@ def aggregate_lists(queries: np.ndarray, rows: np.ndarray, k: int, own: np.ndarr
         lower = totals(np.where(top, x, ordered[0]), np.where(bottom, x, ordered[-1]))
         if len(live) > k:
             kth = np.partition(lower, len(live) - k, axis=1)[:, len(live) - k]
-            stay = upper >= kth[:, None]
-            final = np.where(stay, upper == lower, True).all()
-            keep = stay.any(axis=0)
-            live, upper = live[keep], upper[:, keep]
-            if final:
-                break
+            out = out | (upper < kth[:, None])
+            upper[out] = -np.inf
+            keep = ~out.all(axis=0)
+            live, out, upper, lower = live[keep], out[:, keep], upper[:, keep], lower[:, keep]
+        if (out | (upper == lower)).all():
+            break
     return live, upper
 
 

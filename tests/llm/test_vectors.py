@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from newslens.llm.nearest import hilbert_index, nearest
-from newslens.llm.top_scores import top_scores
+from newslens.llm.top_scores import aggregate_lists, top_scores
 
 SCHEMA = "vec_id long, embedding array<double>, score string"
 
@@ -65,3 +65,32 @@ def test_hilbert_curve_steps_to_neighbours():
     assert sorted(index) == list(range(256))
     path = cells[np.argsort(index)]
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_curves_alone_find_the_neighbours(spark, monkeypatch, clustered):
+    monkeypatch.setattr("newslens.llm.nearest.WINDOW", 64)
+    random = np.random.default_rng(4)
+    v = random.standard_normal((2000, 16))
+    v = v[np.arange(2000) % 50] + v / 10 if clustered else v
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v[500:900] = v[500]  # more copies of one vector than several windows hold
+    table = spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>")
+    got, want = found(nearest(table, k=10, complete=False)), expected(v, 10)
+    assert got.keys() == want.keys() and all(len(rows) == 10 for rows in got.values())
+    met = [len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want]
+    assert sum(met) >= 0.9 * 10 * len(want)
+    assert [i for i, _ in got[600]] == [*range(500, 510)]
+
+
+def test_lists_exclude_rows_before_their_end():
+    random = np.random.default_rng(5)
+    rows = np.floor(64 * random.standard_normal((1000, 4)))
+    queries = np.floor(64 * random.standard_normal((5, 4)))
+    live, scores = aggregate_lists(queries, rows, 3, np.zeros((5, 1000), bool))
+    whole = queries @ rows.T
+    for q in range(5):
+        best = np.lexsort((np.arange(1000), -whole[q]))[:3]
+        mine = np.lexsort((live, -scores[q]))[:3]
+        assert live[mine].tolist() == best.tolist() and scores[q][mine].tolist() == whole[q][best].tolist()
+    assert np.isinf(scores).mean() > 0.5
