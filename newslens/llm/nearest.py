@@ -29,7 +29,11 @@ from newslens.operators.align import ordered_index
 
 CURVES = 8
 DIMENSIONS, BITS = 6, 10
-WINDOW = 1024
+#: Rows of a window. A query gets ``k`` rows from each window that it visits, so
+#: few wide windows make fewer rows to merge than many narrow ones.
+WINDOW = 16384
+#: Queries compared at a time, which bounds the memory for their scores.
+QUERIES = 256
 #: Share of the neighbours of ``SAMPLE`` queries that the windows must hold.
 RECALL, SAMPLE = 0.95, 256
 FOUND = "query_id long, vec_id long, score double"
@@ -73,14 +77,16 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
 def _compare(q: pd.DataFrame, r: pd.DataFrame, k: int, least: np.ndarray | None = None) -> pd.DataFrame:
     """The ``k`` best rows of each query, of those that reach ``least``."""
     ids, asked = r["vec_id"].to_numpy(), q["vec_id"].to_numpy()
-    scores = matrix(q["vector"]) @ matrix(r["vector"]).T
-    out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
-    for j, s in enumerate(scores):
-        some = np.arange(len(s)) if least is None else np.flatnonzero(s >= least[j])
-        won = some[best(s[some], ids[some], k)]
-        if len(won):
-            out.append(pd.DataFrame({"query_id": asked[j], "vec_id": ids[won], "score": s[won]}))
-    return pd.concat(out)
+    x, rows = matrix(q["vector"]), matrix(r["vector"])
+    found, won, score = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    for at in range(0, len(x), QUERIES):
+        for j, s in enumerate(x[at : at + QUERIES] @ rows.T, at):
+            some = np.arange(len(s)) if least is None else np.flatnonzero(s >= least[j])
+            top = some[best(s[some], ids[some], k)]
+            found.append(np.full(len(top), asked[j]))
+            won.append(ids[top])
+            score.append(s[top])
+    return pd.DataFrame({"query_id": np.concatenate(found), "vec_id": np.concatenate(won), "score": np.concatenate(score)})
 
 
 def _with_windows(rows: DataFrame) -> DataFrame:
