@@ -42,8 +42,14 @@ def analyse_pairs(lake_rows: DataFrame, gazetteer: Gazetteer, lexicon: Lexicon)
     return analyse_headlines(_prepare_lake_rows(lake_rows), gazetteer, lexicon, extra=("date_crawled",))
 
 
+def by_partition(df: DataFrame) -> DataFrame:
+    """Rows of a crawl day and language together, so that a partitioned write
+    makes few files. Large partitions are split by size, small ones share a task."""
+    return df.hint("rebalance", F.col("date_crawled"), F.col("language"))
+
+
 def _write_pairs(df: DataFrame, result_root: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("date_crawled", "language").parquet(result_root))
 
 
@@ -243,7 +249,7 @@ def compact_folder(spark: SparkSession, path: str, *, target_file_bytes: int = 2
 
     def transform(df):
         if partition_cols:
-            return df.repartition(files, *[F.col(c) for c in partition_cols])
+            return df.hint("rebalance", *[F.col(c) for c in partition_cols])
         return df.repartition(files)
 
     return _rewrite(spark, path, transform, partition_cols=partition_cols)
@@ -288,7 +294,7 @@ def validate_articles(
     day and language and quarantined records, with their reason, apart."""
     check_schema(articles)
     checked = checkpointed(validate_records(articles))
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
+    by_partition(checked.where(F.col("reason").isNull()).drop("reason")).write.mode("errorifexists").partitionBy(
         "date_crawled", "language"
     ).parquet(accepted_root)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_root)
