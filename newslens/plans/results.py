@@ -179,9 +179,22 @@ def upsert_day(current: DataFrame | None, day_rows: DataFrame, gazetteer: Gazett
     return _latest_per_url(new)
 
 
+def _version_folders(table_root: str, version: int, after: int = 0) -> list[str]:
+    """The few folders that together hold what versions ``after + 1`` to
+    ``version`` merged. Version ``v`` merges as many versions, its own included,
+    as the largest power of two that divides ``v``."""
+    folders = []
+    while version > after:
+        folders.append(f"{table_root}/v{version:05d}")
+        version -= version & -version
+    return folders
+
+
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of one version of the url-keyed table."""
-    return spark.read.parquet(path).where(~F.col("deleted")).drop("deleted")
+    table_root, version = path.rstrip("/").rsplit("/v", 1)
+    rows = spark.read.parquet(*_version_folders(table_root, int(version)))
+    return _latest_per_url(rows).where(~F.col("deleted")).drop("deleted", "crawled_at")
 
 
 def upsert_by_url(
@@ -193,26 +206,26 @@ def upsert_by_url(
     *,
     days=None,
 ) -> str:
-    """Merge crawl days, in order, into a url-keyed table kept as versioned
-    snapshots under ``table_root`` (``v00001``, ...); each version is written
-    completely before the next day reads it. Returns the newest version's
-    path, for :func:`read_upserted`. Existing versions are kept; the newest
-    complete one is current."""
+    """Merge crawl days, in order, into a url-keyed table kept as versions under
+    ``table_root`` (``v00001``, ...); each version is written completely before
+    the next day reads it. A day is merged with the latest versions only, ever
+    more of them at ever longer intervals, so a row is rewritten a few times
+    and not once for every later day. Returns the newest version's path, for
+    :func:`read_upserted`. Existing versions are kept; the newest complete one
+    is current."""
     lake_df = lake.scan_articles(spark, lake_root)
     if days is None:
         days = sorted(r["date_crawled"] for r in lake_df.select("date_crawled").distinct().collect())
     version = 0
-    current_path = None
     while fs.exists(spark, f"{table_root}/v{version + 1:05d}/_SUCCESS"):
         version += 1
-        current_path = f"{table_root}/v{version:05d}"
     for d in days:
-        current = spark.read.parquet(current_path) if current_path else None
-        merged = upsert_day(current, lake_df.where(F.col("date_crawled") == F.lit(d)), gazetteer, lexicon)
         version += 1
-        current_path = f"{table_root}/v{version:05d}"
-        merged.write.mode("errorifexists").parquet(current_path)
-    return current_path
+        recent = _version_folders(table_root, version - 1, version - (version & -version))
+        current = spark.read.parquet(*recent) if recent else None
+        merged = upsert_day(current, lake_df.where(F.col("date_crawled") == F.lit(d)), gazetteer, lexicon)
+        merged.write.mode("errorifexists").parquet(f"{table_root}/v{version:05d}")
+    return f"{table_root}/v{version:05d}" if version else None
 
 
 def _swap_in(spark: SparkSession, path: str, staged: str) -> str:

@@ -106,6 +106,21 @@ def test_upsert_keeps_latest_version_per_url(spark, sf_small, small_lake, scratc
     assert table.where(F.size("Predicted_Entity_and_Sentiment") == 0).count() == 0
 
 
+def test_upsert_rewrites_few_earlier_days(spark, scratch):
+    # Made-up crawls: one page a day, and one that every day crawls again.
+    names = Gazetteer(spark.createDataFrame([("Acme", "ORG")], "name string, type string"))
+    words = Lexicon(spark.createDataFrame([("wins", 2)], "word string, weight int"))
+    times = [dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 8)]
+    rows = [(10 * t.day + k, u, "d", "Acme wins", t, t.date(), "en", t) for t in times for k, u in enumerate((f"u{t.day}", "again"))]
+    lake.write_lake(spark.createDataFrame(rows, "article_id long, url string, source_domain string, title string, date_publish timestamp, "
+                                                "date_crawled date, language string, crawled_at timestamp"), scratch + "/lake")
+    for days in ([t.date() for t in times[:3]], [t.date() for t in times[3:]]):
+        path = results.upsert_by_url(spark, scratch + "/lake", scratch + "/t", names, words, days=days)
+    got = {r["url"]: r["article_id"] for r in results.read_upserted(spark, path).collect()}
+    assert got == {**{f"u{d}": 10 * d for d in range(1, 8)}, "again": 71}
+    assert [spark.read.parquet(f"{scratch}/t/v{v:05d}").count() for v in range(1, 8)] == [2, 3, 2, 5, 2, 3, 2]
+
+
 def test_an_older_version_brings_no_deleted_url_back(spark):
     # Made-up crawls of one page: the edited headline names nobody.
     names = Gazetteer(spark.createDataFrame([("Acme", "ORG")], "name string, type string"))
