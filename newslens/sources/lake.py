@@ -9,12 +9,17 @@ the partitions and prune them from ``where`` clauses.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("date_crawled", "language")
 
+#: Files a task keeps open while it writes a partitioned table.
+OPEN_FILES = 64
+
 
 def crawl_day(value=None, *, today: dt.date | None = None) -> dt.date:
     """Resolve a crawl day.
@@ -91,6 +96,21 @@ def read_partition(spark: SparkSession, root: str, day, language: str = "en") ->
     return spark.read.option("basePath", root).parquet(path)
 
 
+@contextmanager
+def open_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes in this context keep one file open per partition
+    instead of sorting each task's rows by partition, which spills when a
+    partition is large. Rows should come grouped by partition, so that a task has
+    few; it still sorts what is left when it has more than ``OPEN_FILES``."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, max(int(before), OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_lake(df: DataFrame, root: str, *, files_per_partition: int = 1, mode: str = "errorifexists") -> None:
     """Write articles as a lake partitioned by crawl day and language.
 
@@ -101,12 +121,13 @@ def write_lake(df: DataFrame, root: str, *, files_per_partition: int = 1, mode:
     """
     check_location(root)
     bucket = F.pmod(F.xxhash64("article_id"), F.lit(max(files_per_partition, 1)))
-    (
-        df.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
-        .write.mode(mode)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+    with open_partitions(df.sparkSession):
+        (
+            df.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
+            .write.mode(mode)
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(root)
+        )
 
 
 def append_results(df: DataFrame, path: str) -> None:

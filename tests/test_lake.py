@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from newslens.operators.prepare import fill_publish_date, headline_as_text, load_articles
 from newslens.sources import lake
@@ -116,3 +117,26 @@ def test_append_twice_doubles(spark, sf_small, scratch):
     out = spark.read.parquet(path)
     twice = df.unionByName(df)
     assert out.exceptAll(twice).count() == 0 and twice.exceptAll(out).count() == 0
+
+
+@pytest.fixture()
+def files_open(spark, monkeypatch):
+    """How many files a task may keep open, noted at every Parquet write."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def noting(self, *args, **kwargs):
+        noted.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return noted
+
+
+def test_lake_is_written_without_a_sort(spark, sf_small, scratch, files_open):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    articles = T.articles(spark, sf_small)
+    lake.write_lake(articles, scratch + "/lake")
+    assert files_open == [lake.OPEN_FILES]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert lake.scan_articles(spark, scratch + "/lake").select(articles.columns).exceptAll(articles).isEmpty()
+    assert lake.scan_articles(spark, scratch + "/lake").count() == articles.count()
