@@ -49,8 +49,9 @@ def by_partition(df: DataFrame) -> DataFrame:
 
 
 def _write_pairs(df: DataFrame, result_root: str) -> None:
-    (by_partition(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("date_crawled", "language").parquet(result_root))
+    with lake.open_partitions(df.sparkSession):
+        (by_partition(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("date_crawled", "language").parquet(result_root))
 
 
 def _done_pairs(spark: SparkSession, state: str) -> DataFrame:
@@ -248,7 +249,8 @@ def _rewrite(spark: SparkSession, path: str, transform, *, partition_cols=()) ->
     w = out.write.mode("errorifexists")
     if partition_cols:
         w = w.partitionBy(*partition_cols)
-    w.parquet(staged)
+    with lake.open_partitions(spark):
+        w.parquet(staged)
     return _swap_in(spark, path, staged)
 
 
@@ -307,7 +309,8 @@ def validate_articles(
     day and language and quarantined records, with their reason, apart."""
     check_schema(articles)
     checked = checkpointed(validate_records(articles))
-    by_partition(checked.where(F.col("reason").isNull()).drop("reason")).write.mode("errorifexists").partitionBy(
-        "date_crawled", "language"
-    ).parquet(accepted_root)
+    with lake.open_partitions(spark):
+        by_partition(checked.where(F.col("reason").isNull()).drop("reason")).write.mode("errorifexists").partitionBy(
+            "date_crawled", "language"
+        ).parquet(accepted_root)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_root)

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from newslens.operators.prepare import fill_publish_date, headline_as_text, load_articles
+from newslens.plans.results import dedupe_folder
 from newslens.sources import lake
 from newslens.sources import tables as T
 
@@ -140,3 +141,11 @@ def test_lake_is_written_without_a_sort(spark, sf_small, scratch, files_open):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     assert lake.scan_articles(spark, scratch + "/lake").select(articles.columns).exceptAll(articles).isEmpty()
     assert lake.scan_articles(spark, scratch + "/lake").count() == articles.count()
+
+
+def test_result_folder_is_rewritten_without_a_sort(spark, scratch, files_open):
+    rows = spark.range(300).selectExpr("id % 150 AS article_id", "date'2026-03-01' + CAST(id % 75 AS int) AS date_crawled", "'en' AS language")
+    rows.repartition(1).write.partitionBy(*lake.PARTITION_COLUMNS).parquet(scratch + "/results")
+    dedupe_folder(spark, scratch + "/results", partition_cols=lake.PARTITION_COLUMNS)
+    assert files_open[-1] == lake.OPEN_FILES
+    assert sorted(r[0] for r in spark.read.parquet(scratch + "/results").select("article_id").collect()) == list(range(150))
