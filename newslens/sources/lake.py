@@ -20,6 +20,10 @@ PARTITION_COLUMNS = ("date_crawled", "language")
 #: Files a task keeps open while it writes a partitioned table.
 OPEN_FILES = 64
 
+#: Several tasks can share a file of more than one row group. A large crawl day
+#: and language is analysed by as many tasks as it has row groups.
+ROW_GROUP_BYTES = 8 << 20
+
 
 def crawl_day(value=None, *, today: dt.date | None = None) -> dt.date:
     """Resolve a crawl day.
@@ -125,6 +129,7 @@ def write_lake(df: DataFrame, root: str, *, files_per_partition: int = 1, mode:
         (
             df.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
             .write.mode(mode)
+            .option("parquet.block.size", ROW_GROUP_BYTES)
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(root)
         )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from newslens.operators.prepare import fill_publish_date, headline_as_text, load_articles
 from newslens.plans.results import dedupe_folder
@@ -149,3 +152,12 @@ def test_result_folder_is_rewritten_without_a_sort(spark, scratch, files_open):
     dedupe_folder(spark, scratch + "/results", partition_cols=lake.PARTITION_COLUMNS)
     assert files_open[-1] == lake.OPEN_FILES
     assert sorted(r[0] for r in spark.read.parquet(scratch + "/results").select("article_id").collect()) == list(range(150))
+
+
+def test_several_tasks_can_read_a_large_partition(spark, scratch):
+    long_text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(8)])
+    rows = spark.range(80_000).select(F.col("id").alias("article_id"), long_text.alias("title"),
+                                      F.lit(dt.date(2026, 3, 1)).alias("date_crawled"), F.lit("en").alias("language"))
+    lake.write_lake(rows, scratch + "/lake")
+    [file] = glob.glob(scratch + "/lake/*/*/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
