@@ -20,6 +20,7 @@ gazetteer or lexicon beyond the inline bound.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ from newslens.sources import fs
 #: Two hours without a mention end a burst.
 PAUSE_SECONDS = 7200
 
+#: For streams that start before the cluster has all its cores.
+LEAST_STATE_PARTITIONS = 8
+
 
 def article_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Crawl records under ``source`` as a stream (schema taken once from the
@@ -52,8 +56,24 @@ def _require_inline(gazetteer: Gazetteer | None, lexicon: Lexicon | None) -> Non
         raise ValueError("streaming needs a lexicon within the inline size bound")
 
 
-def _run(writer, available_now: bool):
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Start a new stream with one state partition per core, if the session has
+    more shuffle partitions. Every batch opens, writes and commits all of them,
+    however few records it has. A stream that resumes keeps the number in its
+    checkpoint."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run(spark: SparkSession, writer, available_now: bool):
+    with _state_partitions(spark):  # a stream copies the session's settings when it starts
+        q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
     return q
@@ -69,7 +89,7 @@ def stream_entity_sentiment(spark: SparkSession, source: str, out: str, checkpoi
     result = analyse_pairs(rows, gazetteer, lexicon)
     w = (result.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .partitionBy("date_crawled", "language").outputMode("append"))
-    return _run(w, available_now)
+    return _run(spark, w, available_now)
 
 
 DEDUPE_COLUMNS = ("article_id", "url", "title", "date_crawled", "language", "crawled_at")
@@ -82,7 +102,7 @@ def stream_dedupe_articles(spark: SparkSession, source: str, out: str, checkpoin
     rows = article_stream(spark, source, files_per_batch=files_per_batch).select(*DEDUPE_COLUMNS)
     w = (rows.dropDuplicates(["article_id"]).writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(w, available_now)
+    return _run(spark, w, available_now)
 
 
 def write_step(df: DataFrame, table: str, step: int) -> None:
@@ -120,7 +140,7 @@ def stream_hourly_entity_mentions(spark: SparkSession, source: str, table: str,
         batch.unpersist()
 
     w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    return _run(spark, w, available_now)
 
 
 def read_hourly_mentions(spark: SparkSession, table: str) -> DataFrame:
@@ -144,7 +164,7 @@ def stream_entity_bursts(spark: SparkSession, source: str, table: str, checkpoin
         batch.unpersist()
 
     w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    return _run(spark, w, available_now)
 
 
 def read_bursts(spark: SparkSession, table: str, *, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
@@ -177,7 +197,7 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
         _emit_alerts(spark, state, batch_id, first_day, lateness_days, history, min_mentions, ratio)
 
     w = distinct.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    return _run(spark, w, available_now)
 
 
 def _emit_alerts(spark, state, batch_id, first_day, lateness_days, history, min_mentions, ratio, final: bool = False) -> None:
@@ -267,4 +287,4 @@ def stream_windowed_tone(spark: SparkSession, source: str, out: str, checkpoint:
                         "name", "type", "mentions", "avg_score")
     w = (out_df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .outputMode("append"))
-    return _run(w, available_now)
+    return _run(spark, w, available_now)

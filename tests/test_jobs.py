@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,6 +162,22 @@ def test_validation_reasons(spark, scratch):
         results.check_schema(df.drop("title"))
 
 
+def test_new_stream_has_few_state_partitions(spark, scratch):
+    row = "id AS article_id, 'u' AS url, 'Acme wins' AS title, DATE'2026-03-01' AS date_crawled, 'en' AS language, TIMESTAMP'2026-03-01' AS crawled_at"
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        for first, partitions in ((0, "40"), (50, "3")):  # the second run resumes with other settings
+            spark.conf.set(key, partitions)
+            spark.range(first, first + 100).selectExpr(*row.split(", ")).write.mode("append").parquet(scratch + "/in")
+            S.stream_dedupe_articles(spark, scratch + "/in", scratch + "/out", scratch + "/ckpt")
+            assert spark.conf.get(key) == partitions
+            assert len([d for d in os.listdir(scratch + "/ckpt/state/0") if d.isdigit()]) == S.LEAST_STATE_PARTITIONS
+    finally:
+        spark.conf.set(key, before)
+    assert spark.read.parquet(scratch + "/out").count() == 150
+
+
 def test_stream_dedupe_survives_restart(spark, sf_small, scratch):
     src = T.articles(spark, sf_small)
     inbox = scratch + "/inbox"
