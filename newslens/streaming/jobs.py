@@ -20,7 +20,7 @@ gazetteer or lexicon beyond the inline bound.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ from newslens.operators.bursts import burst_cells, bursts
 from newslens.operators.mentions import mention_rows
 from newslens.operators.models import Gazetteer, InlineNames, InlineWords, Lexicon
 from newslens.operators.reports import hour_utc
-from newslens.plans.results import analyse_pairs
-from newslens.sources import fs
+from newslens.plans.results import analyse_pairs, by_partition
+from newslens.sources import fs, lake
 
 #: Two hours without a mention end a burst.
 PAUSE_SECONDS = 7200
@@ -71,8 +71,9 @@ def _state_partitions(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def _run(spark: SparkSession, writer, available_now: bool):
-    with _state_partitions(spark):  # a stream copies the session's settings when it starts
+def _run(spark: SparkSession, writer, available_now: bool, *, stateful: bool = True):
+    # A stream copies the session's settings when it starts.
+    with _state_partitions(spark) if stateful else nullcontext():
         q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
@@ -83,13 +84,15 @@ def stream_entity_sentiment(spark: SparkSession, source: str, out: str, checkpoi
                             gazetteer: Gazetteer, lexicon: Lexicon, *, files_per_batch: int | None = None,
                             available_now: bool = True):
     """The daily analysis over the stream, appended to ``out`` partitioned by
-    crawl day and language. No watermark: late records are never dropped."""
+    crawl day and language. No watermark: late records are never dropped.
+    A batch writes few files per crawl day and language, however large it is."""
     _require_inline(gazetteer, lexicon)
     rows = article_stream(spark, source, files_per_batch=files_per_batch)
-    result = analyse_pairs(rows, gazetteer, lexicon)
+    result = by_partition(analyse_pairs(rows, gazetteer, lexicon))
     w = (result.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .partitionBy("date_crawled", "language").outputMode("append"))
-    return _run(spark, w, available_now)
+    with lake.open_partitions(spark):
+        return _run(spark, w, available_now, stateful=False)
 
 
 DEDUPE_COLUMNS = ("article_id", "url", "title", "date_crawled", "language", "crawled_at")

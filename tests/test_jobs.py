@@ -178,6 +178,20 @@ def test_new_stream_has_few_state_partitions(spark, scratch):
     assert spark.read.parquet(scratch + "/out").count() == 150
 
 
+def test_sentiment_stream_writes_one_file_per_small_partition(spark, scratch):
+    # Made-up headlines in four files, each with both languages.
+    at = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(i, f"u{i}", "d", "Acme wins", at, at.date(), "en" if i % 2 else "de", at) for i in range(40)]
+    spark.createDataFrame(rows, "article_id long, url string, source_domain string, title string, date_publish timestamp, "
+                          "date_crawled date, language string, crawled_at timestamp").repartition(4).write.parquet(scratch + "/in")
+    g = Gazetteer(spark.createDataFrame([("Acme", "ORG")], "name string, type string"))
+    lx = Lexicon(spark.createDataFrame([("wins", 2)], "word string, weight int"))
+    S.stream_entity_sentiment(spark, scratch + "/in", scratch + "/out", scratch + "/ckpt", g, lx)
+    out = spark.read.parquet(scratch + "/out")
+    assert out.count() == 40
+    assert len(out.inputFiles()) == 2
+
+
 def test_stream_dedupe_survives_restart(spark, sf_small, scratch):
     src = T.articles(spark, sf_small)
     inbox = scratch + "/inbox"
