@@ -118,8 +118,10 @@ def read_counts(spark: SparkSession, table: str, keys: tuple[str, ...]) -> DataF
     return spark.read.parquet(table).groupBy(*keys).agg(F.sum("mentions").alias("mentions"))
 
 
-def _deduped_mentions(spark, source, gazetteer, files_per_batch, columns):
+def _deduped_mentions(spark, source, gazetteer, files_per_batch, columns, language=None):
     rows = article_stream(spark, source, files_per_batch=files_per_batch)
+    if language:
+        rows = rows.where(F.col("language") == language)
     return rows.select("article_id", "title", *columns).dropDuplicates(["article_id"])
 
 
@@ -187,12 +189,11 @@ def stream_entity_spike_alerts(spark: SparkSession, source: str, state: str, che
     withdraw one that they prove wrong; :func:`alert_log` has both."""
     from newslens.operators.mentions import annotated_articles
 
-    distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("date_crawled", "language"))
+    distinct = _deduped_mentions(spark, source, gazetteer, files_per_batch, ("date_crawled",), language="en")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        en = batch.where(F.col("language") == "en")
-        ann = annotated_articles(en, gazetteer, None, columns=("date_crawled",), dedupe=False)
+        ann = annotated_articles(batch, gazetteer, None, columns=("date_crawled",), dedupe=False)
         m = mention_rows(ann, ("date_crawled",))
         delta = m.groupBy("date_crawled", "name", "type").agg(F.count(F.lit(1)).alias("mentions"))
         write_step(delta, f"{state}/counts", batch_id)

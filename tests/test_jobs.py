@@ -192,6 +192,17 @@ def test_sentiment_stream_writes_one_file_per_small_partition(spark, scratch):
     assert len(out.inputFiles()) == 2
 
 
+def test_spike_alert_stream_remembers_english_articles_only(spark, scratch):
+    # Made-up headlines, a quarter of them English.
+    day = dt.date(2026, 3, 1)
+    rows = [(i, "Acme wins", day, "de" if i % 4 else "en") for i in range(40)]
+    spark.createDataFrame(rows, "article_id long, title string, date_crawled date, language string").write.parquet(scratch + "/in")
+    g = Gazetteer(spark.createDataFrame([("Acme", "ORG")], "name string, type string"))
+    q = S.stream_entity_spike_alerts(spark, scratch + "/in", scratch + "/state", scratch + "/ckpt", g, first_day=day)
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+    assert spark.read.parquet(scratch + "/state/counts").agg(F.sum("mentions")).first()[0] == 10
+
+
 def test_stream_dedupe_survives_restart(spark, sf_small, scratch):
     src = T.articles(spark, sf_small)
     inbox = scratch + "/inbox"
